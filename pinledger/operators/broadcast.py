@@ -1,0 +1,17 @@
+"""Broadcasting only what is measured to be small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Version metadata is a few dozen rows; anything far beyond this is joined by shuffle.
+MAX_BROADCAST_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
+    """Return (frame, broadcast?) after counting at most ``max_rows`` + 1 rows."""
+    n = df.limit(max_rows + 1).count()
+    if n <= max_rows:
+        return F.broadcast(df), True
+    return df, False
