@@ -257,8 +257,9 @@ def version_changes(spark, tables_dir):
     return ver.version_changes(spark, reg.parcels, reg.versions, _net(reg))
 
 
-def version_reconcile(spark, tables_dir, parent: str | None = None, child: str | None = None,
-                      prefer: str = "parent"):
+def version_reconcile_view(spark, tables_dir, parent: str | None = None, child: str | None = None,
+                           prefer: str = "parent"):
+    """The merged child version with conflict flags, computed without storing it."""
     reg = _reg(spark, tables_dir)
     parent = parent or _busiest(reg, 0)
     child = child or _busiest(reg, 1)
@@ -327,3 +328,100 @@ def outcome_counts_by_day(spark, tables_dir):
 
 def allocation_ranges(spark, tables_dir):
     return assign_plan.allocation_ranges(_plan(spark, tables_dir))
+
+
+# --- jobs that store their output ------------------------------------------------------
+
+def _run_dir(spark: SparkSession, job: str) -> str:
+    from pinledger.session import new_run_dir
+    return new_run_dir(spark, job)
+
+
+def load_requests(spark, tables_dir):
+    """Write the intake table (one row per request) and return it as stored."""
+    from pinledger.plans.publish import store_table
+    reg = _reg(spark, tables_dir)
+    return store_table(spark, req_ops.load_requests(reg.requests, reg.versions), _run_dir(spark, "intake"))
+
+
+def load_parcels(spark, tables_dir):
+    """Validate and load the parcels snapshot into a fresh registry folder."""
+    from pinledger.plans.publish import load_parcels as _load
+    from pinledger.sources.tables import table_path
+    return _load(spark, table_path(tables_dir, "parcels"), f"{_run_dir(spark, 'registry')}/parcels")
+
+
+def reissue_duplicate_pins(spark, tables_dir, seed: int | None = None, floor: int = DEFAULT_FLOOR):
+    from pinledger.plans.publish import reissue_and_store
+    parcels = _reg(spark, tables_dir).parcels
+    if seed is None:
+        seed = numbering.seed_from_parcels(parcels, floor)
+    return reissue_and_store(spark, parcels, seed, f"{_run_dir(spark, 'reissue')}/parcels")
+
+
+def quality_dashboard(spark, tables_dir):
+    """Write both dashboard reports for every version and return them as stored."""
+    from pinledger.plans.publish import store_table
+    return store_table(spark, quality_dashboard_view(spark, tables_dir), _run_dir(spark, "dashboard"),
+                       partition_by=["report"])
+
+
+def version_reconcile(spark, tables_dir, parent: str | None = None, child: str | None = None,
+                      prefer: str = "parent"):
+    """Merge the parent's changes into the child; write the merged child and every conflict."""
+    from pinledger.plans.publish import reconcile_and_store
+    reg = _reg(spark, tables_dir)
+    parent = parent or _busiest(reg, 0)
+    child = child or _busiest(reg, 1)
+    return reconcile_and_store(spark, reg.parcels, reg.versions, _net(reg), parent, child, prefer,
+                               _run_dir(spark, "reconcile"))
+
+
+def version_post(spark, tables_dir, version: str | None = None):
+    from pinledger.plans.publish import post_version
+    reg = _reg(spark, tables_dir)
+    version = version or _busiest(reg, 0)
+    return post_version(spark, reg.parcels, reg.versions, _net(reg), version, _run_dir(spark, "post"))
+
+
+def weekly_reconcile_and_post(spark, tables_dir):
+    from pinledger.plans.publish import weekly_reconcile_and_post as _weekly
+    reg = _reg(spark, tables_dir)
+    return _weekly(spark, reg.parcels, reg.versions, _net(reg), _run_dir(spark, "weekly"))
+
+
+def assign_pins(spark, tables_dir, batch_id: int = 0):
+    """Serve the requests table as one batch, store every output, and return the stored outcomes."""
+    from pinledger.plans.commit import Ledger, run_batch, stored_outcomes
+    reg = _reg(spark, tables_dir)
+    ledger = Ledger(spark, _run_dir(spark, "ledger"))
+    run_batch(spark, reg, ledger, reg.requests, batch_id)
+    return stored_outcomes(ledger, batch_id)
+
+
+def assign_pins_dry_run(spark, tables_dir, batch_id: int = 0):
+    """Decide the batch and store only its number range; return the outcomes it would have."""
+    from pinledger.plans.commit import Ledger, run_batch
+    reg = _reg(spark, tables_dir)
+    ledger = Ledger(spark, _run_dir(spark, "ledger"))
+    return run_batch(spark, reg, ledger, reg.requests, batch_id, dry_run=True).plan.outcomes()
+
+
+def commit_assignment_batch(spark, tables_dir, batch_id: int = 0):
+    """Store a batch, replay it as after a stop, and return the stored row count per output."""
+    from pinledger import schemas as sc
+    from pinledger.plans.commit import OUTCOMES, Ledger, run_batch
+    reg = _reg(spark, tables_dir)
+    ledger = Ledger(spark, _run_dir(spark, "ledger"))
+    run_batch(spark, reg, ledger, reg.requests, batch_id)
+    run_batch(spark, reg, ledger, reg.requests, batch_id)
+    outputs = {"outcomes": OUTCOMES, "parcel_adds": sc.PARCEL_ADDS, "parcel_deletes": sc.PARCEL_DELETES,
+               "pin_log": sc.PIN_LOG}
+    counts = None
+    for name, schema in outputs.items():
+        part = (ledger.read(name, schema).where(F.col("batch_id") == batch_id)
+                .groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_rows")).withColumn("output", F.lit(name)))
+        counts = part if counts is None else counts.unionByName(part)
+    alloc = ledger.allocations().where(F.col("batch_id") == batch_id)
+    return alloc.join(counts, "batch_id", "left").select(
+        "batch_id", "output", "n_rows", "seed", "first_pin", "last_pin", "n_numbers", "state_id")

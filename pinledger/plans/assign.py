@@ -75,6 +75,11 @@ class AssignmentPlan:
     def last_pin(self) -> int:
         return self.seed + self.n_numbers
 
+    def materialize(self) -> "AssignmentPlan":
+        """Checkpoint the decisions once, so every stored output is a cheap projection of them."""
+        self.decisions = self.decisions.checkpoint(eager=True)
+        return self
+
     def outcomes(self) -> DataFrame:
         return self.decisions.select("request_id", "named_version", "outcome", "n_parcels", "first_pin", "last_pin")
 
@@ -92,7 +97,7 @@ def match_first_requests(firsts: DataFrame, parcels: DataFrame, eff: DataFrame,
     changed the parcel; the version's own changed images are joined by version
     and key. Both joins split hot keys (see ``salted_join``).
     """
-    req = firsts.select("request_id", "named_version", "key_addr", "key_mapreg", "requested_at")
+    req = firsts.select("request_id", "named_version", "key_addr", "key_mapreg", "requested_at", "served_at")
     base = (parcels.where(is_active() & F.col("pin").isNull())
             .select("objectid", "addr_std", "mapreg",
                     blank_null("addr_std").alias("key_addr"), blank_null("mapreg").alias("key_mapreg")))
@@ -105,17 +110,23 @@ def match_first_requests(firsts: DataFrame, parcels: DataFrame, eff: DataFrame,
     from_images = (salted_join(images, req, ["named_version", "key_addr", "key_mapreg"], "objectid",
                                rows_per_task=rows_per_task)
                    .withColumn("from_image", F.lit(True)))
-    cols = ["request_id", "named_version", "objectid", "requested_at", "addr_std", "mapreg", "from_image"]
+    cols = ["request_id", "named_version", "objectid", "requested_at", "served_at", "addr_std", "mapreg",
+            "from_image"]
     return from_base.select(*cols).unionByName(from_images.select(*cols))
 
 
-def first_requests(prepared: DataFrame) -> DataFrame:
-    """The first request per (version, blanked key) among listed versions."""
+def first_requests(prepared: DataFrame, order_col: str = "requested_at") -> DataFrame:
+    """The first request per (version, blanked key) among listed versions.
+
+    Requests are served in (``order_col``, request_id) order; ``served_at`` carries
+    the first request's ``order_col`` value.
+    """
     return (prepared.where(F.col("known_version"))
             .groupBy("named_version", "key_addr", "key_mapreg")
-            .agg(F.min(F.struct("requested_at", "request_id")).alias("first"))
+            .agg(F.min(F.struct(F.col(order_col).alias("served_at"), "request_id", "requested_at")).alias("first"))
             .select("named_version", "key_addr", "key_mapreg",
-                    F.col("first.request_id").alias("request_id"), F.col("first.requested_at").alias("requested_at")))
+                    F.col("first.request_id").alias("request_id"), F.col("first.requested_at").alias("requested_at"),
+                    F.col("first.served_at").alias("served_at")))
 
 
 def find_collisions(numbered: DataFrame, parcels: DataFrame, eff: DataFrame, lo: int, hi: int) -> DataFrame:
@@ -141,16 +152,20 @@ def find_collisions(numbered: DataFrame, parcels: DataFrame, eff: DataFrame, lo:
 
 def plan_batch(state: RegistryState, requests: DataFrame, seed: int | None = None,
                floor: int = DEFAULT_FLOOR, ceiling: int = PIN_CEILING,
-               rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> AssignmentPlan:
-    """Decide a whole batch. Raises ``CeilingExceeded`` before anything is written."""
+               rows_per_task: int = DEFAULT_ROWS_PER_TASK, order_col: str = "requested_at") -> AssignmentPlan:
+    """Decide a whole batch. Raises ``CeilingExceeded`` before anything is written.
+
+    ``order_col`` is the service order: ``requested_at`` for a batch, the arrival
+    time ``received_at`` for a stream.
+    """
     if seed is None:
         seed = seed_from_parcels(state.parcels, floor)
     eff = state.effective()
     prepared = prepared_requests(requests, state.versions)
-    firsts = first_requests(prepared)
+    firsts = first_requests(prepared, order_col)
     matches = match_first_requests(firsts, state.parcels, eff, rows_per_task)
 
-    numbered = number_rows(matches, ["requested_at", "request_id", "objectid"])
+    numbered = number_rows(matches, ["served_at", "request_id", "objectid"])
     numbered = numbered.withColumn("new_pin", F.lit(seed) + F.col("seq")).drop("seq")
     n_numbers = numbered.count()
     check_ceiling(seed + n_numbers, ceiling)
@@ -191,7 +206,7 @@ def plan_batch(state: RegistryState, requests: DataFrame, seed: int | None = Non
         F.when(numbered_here, F.col("n")).otherwise(F.lit(0)).cast("bigint").alias("n_parcels"),
         F.when(numbered_here, F.col("lo_pin")).alias("first_pin"),
         F.when(numbered_here, F.col("hi_pin")).alias("last_pin"),
-        "requested_at", "parcel_type_norm", "username", "addr_std", "mapreg")
+        "requested_at", F.col(order_col).alias("served_at"), "parcel_type_norm", "username", "addr_std", "mapreg")
     return AssignmentPlan(seed=seed, n_numbers=n_numbers, requests=prepared, firsts=firsts, matches=matches,
                           numbered=numbered, collisions=collisions, logged=logged, decisions=decisions)
 
