@@ -53,9 +53,11 @@ class RegistryState:
     _eff: DataFrame | None = field(default=None, repr=False)
 
     def effective(self) -> DataFrame:
+        """Every version's effective changes, checkpointed once: the batch reads them several times."""
         if self._eff is None:
             spark = self.parcels.sparkSession
-            self._eff = effective_changes(spark, self.versions, net_version_deltas(self.adds, self.deletes))
+            eff = effective_changes(spark, self.versions, net_version_deltas(self.adds, self.deletes))
+            self._eff = eff.checkpoint(eager=True)
         return self._eff
 
 
