@@ -4,9 +4,11 @@ Each micro-batch is served in arrival order, (received_at, request_id), against
 the registry as every earlier request left it: the ledger's stored changes and
 log rows of earlier micro-batches are part of the state each batch reads, and
 the counter continues from the ledger's stored ranges. A repeat of a rejected
-request is served again with fresh numbers: when a micro-batch holds one, the
-requests before it are stored as one sub-batch and the rest are served as the
-next, so the stored result equals serving the requests one at a time.
+request is served again with fresh numbers, and a version sees the new PINs of
+its ancestors' earlier requests: when a micro-batch holds a request for which
+one-at-a-time service would differ from the batch decision, the requests before
+it are stored as one sub-batch and the rest are served as the next, so the
+stored result equals serving the requests one at a time.
 Redelivered rows are dropped by streaming deduplication on request_id, whose
 state survives restarts in the checkpoint.
 """
@@ -18,6 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pinledger.config import DEFAULT_FLOOR
+from pinledger.operators.versions import ancestor_pairs
+from pinledger.plans.assign import AssignmentPlan
 from pinledger.plans.commit import Ledger, prepare_batch, store_batch, stored_outcomes
 from pinledger.sources.tables import Registry
 from pinledger.streaming.intake import request_stream
@@ -27,6 +31,29 @@ from pinledger.streaming.intake import request_stream
 SUB_BATCHES = 1 << 20
 
 
+def first_sequential_break(spark: SparkSession, plan: AssignmentPlan, versions: DataFrame):
+    """The earliest request whose batch verdict could differ from one-at-a-time service, or None.
+
+    Two cases: a repeat of a rejected request (served again, not deferred), and a
+    request whose version descends from the version of an earlier assigned
+    request that numbered the same parcel (one at a time, the inherited new PIN
+    would hide that parcel).
+    """
+    deferred = plan.decisions.where(F.col("outcome") == "deferred").select("served_at", "request_id")
+    taken = plan.numbered.select("request_id", "named_version", "objectid", "served_at")
+    assigned = plan.decisions.where(F.col("outcome") == "assigned").select("request_id")
+    early = taken.join(assigned, "request_id").select(
+        "objectid", F.col("named_version").alias("ancestor"), F.col("served_at").alias("e_at"),
+        F.col("request_id").alias("e_id"))
+    below = ancestor_pairs(spark, versions).where(F.col("distance") > 0).select("named_version", "ancestor")
+    earlier = (F.col("e_at") < F.col("served_at")) | (
+        (F.col("e_at") == F.col("served_at")) & (F.col("e_id") < F.col("request_id")))
+    shadowed = (taken.join(below, "named_version").join(early, ["objectid", "ancestor"]).where(earlier)
+                .select("served_at", "request_id"))
+    return (deferred.unionByName(shadowed)
+            .agg(F.min(F.struct("served_at", "request_id")).alias("c")).first()["c"])
+
+
 def serve_micro_batch(spark: SparkSession, reg: Registry, ledger: Ledger, batch: DataFrame, epoch_id: int,
                       floor: int = DEFAULT_FLOOR) -> None:
     """Serve one micro-batch of distinct, not yet served requests, in arrival order."""
@@ -35,8 +62,7 @@ def serve_micro_batch(spark: SparkSession, reg: Registry, ledger: Ledger, batch:
     while not pending.isEmpty():
         batch_id = epoch_id * SUB_BATCHES + sub
         prepared = prepare_batch(reg, ledger, pending, batch_id, floor=floor, order_col="received_at")
-        cut = (prepared.plan.decisions.where(F.col("outcome") == "deferred")
-               .agg(F.min(F.struct("served_at", "request_id")).alias("c")).first()["c"])
+        cut = first_sequential_break(spark, prepared.plan, reg.versions)
         if cut is None:
             store_batch(spark, ledger, prepared)
             return
