@@ -425,3 +425,13 @@ def commit_assignment_batch(spark, tables_dir, batch_id: int = 0):
     alloc = ledger.allocations().where(F.col("batch_id") == batch_id)
     return alloc.join(counts, "batch_id", "left").select(
         "batch_id", "output", "n_rows", "seed", "first_pin", "last_pin", "n_numbers", "state_id")
+
+
+def assignment_results(spark, tables_dir):
+    """Whole rows of the parcels a batch assigned, as their versions now show them, NEW PIN first."""
+    reg = _reg(spark, tables_dir)
+    state = _state(reg)
+    plan = assign_plan.plan_batch(state, reg.requests)
+    from pinledger.schemas import PARCEL_COLUMNS
+    images = assign_plan.changed_images(plan, state)
+    return images.select(F.col("pin").alias("NEW PIN"), "named_version", "request_id", *PARCEL_COLUMNS)
