@@ -41,11 +41,13 @@ def number_rows(df: DataFrame, order_cols: list[str], name: str = "seq",
     tagged = (tagged.withColumn("_range", F.shiftrightunsigned("_tag", 33))
               .withColumn("_pos", F.col("_tag").bitwiseAND(F.lit(_LOW_BITS))))
     # One row per range: bounded by the partition count, so broadcasting it is safe.
+    # Checkpointed too, so later uses of the numbers do not recount the ranges.
     offsets = (tagged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
                .withColumn("_off", F.coalesce(
                    F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)))
-               .select("_range", "_off"))
+               .select("_range", "_off")
+               .checkpoint(eager=True))
     return (tagged.join(F.broadcast(offsets), "_range")
             .withColumn(name, F.col("_off") + F.col("_pos") + 1)
             .drop("_tag", "_range", "_pos", "_off"))
@@ -91,13 +93,3 @@ def reissue_duplicate_pins(parcels: DataFrame, seed: int, ceiling: int = PIN_CEI
     last = numbered.agg(F.max("seq")).first()[0]
     check_ceiling(seed + last if last is not None else None, ceiling)
     return numbered.select("objectid", "old_pin", (F.lit(seed) + F.col("seq")).alias("new_pin"))
-
-
-def running_ranges(counts: DataFrame, order_col: str, seed: int) -> DataFrame:
-    """Consecutive number ranges for ordered batches with ``n_numbers`` each, from seed+1.
-
-    ``counts`` has one row per batch, so the running sum is over a small table.
-    """
-    w = Window.orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
-    return (counts.withColumn("last_pin", F.lit(seed) + F.sum("n_numbers").over(w))
-            .withColumn("first_pin", F.col("last_pin") - F.col("n_numbers") + 1))

@@ -148,7 +148,8 @@ def store_batch(spark: SparkSession, ledger: Ledger, batch: PreparedBatch, dry_r
     ledger.write("outcomes", plan.outcomes(), batch_id)
     images = changed_images(plan, batch.state)
     edits = (images.withColumn("state_id", F.lit(batch.state_id).cast("bigint"))
-             .withColumn("edited_at", F.col("requested_at")))
+             .withColumn("edited_at", F.col("requested_at"))
+             .checkpoint(eager=True))
     ledger.write("parcel_adds", edits.select(*schemas.PARCEL_ADDS.names), batch_id)
     ledger.write("parcel_deletes", edits.select(*schemas.PARCEL_DELETES.names), batch_id)
     ledger.write("pin_log", audit_rows(plan).select(*schemas.PIN_LOG.names), batch_id)

@@ -16,7 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pinledger import schemas
 from pinledger.operators.versions import IMAGE_COLUMNS, effective_changes, version_lineage
-from pinledger.plans.dashboard import base_missing_counts, base_pin_counts, contributions, dashboard_from_parts
+from pinledger.plans.dashboard import (
+    REPORT_COLUMNS, base_missing_counts, base_pin_counts, contributions, dashboard_from_parts,
+)
 from pinledger.sources.storage import is_committed, list_children
 
 NET_COLUMNS = ["named_version", "objectid", "state_id", "is_add", "image"]
@@ -82,7 +84,7 @@ class QualityStore:
         epoch = self.latest("reports")
         if epoch is None:
             raise FileNotFoundError("no micro-batch has been processed yet")
-        return self.spark.read.parquet(self.path("reports", epoch))
+        return self.spark.read.parquet(self.path("reports", epoch)).select(*REPORT_COLUMNS)
 
 
 def update_reports(spark: SparkSession, store: QualityStore, parcels: DataFrame, versions: DataFrame,
@@ -98,7 +100,7 @@ def update_reports(spark: SparkSession, store: QualityStore, parcels: DataFrame,
     pins, missing = store.base_counts(parcels)
     eff = effective_changes(spark, versions, net)
     reports = dashboard_from_parts(version_lineage(spark, versions), pins, missing, contributions(parcels, eff))
-    reports.write.mode("overwrite").parquet(store.path("reports", epoch_id))
+    reports.write.mode("overwrite").partitionBy("report").parquet(store.path("reports", epoch_id))
 
 
 def start_quality_stream(spark: SparkSession, parcels: DataFrame, versions: DataFrame, adds_dir: str,
