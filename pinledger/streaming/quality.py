@@ -100,7 +100,9 @@ def update_reports(spark: SparkSession, store: QualityStore, parcels: DataFrame,
     pins, missing = store.base_counts(parcels)
     eff = effective_changes(spark, versions, net)
     reports = dashboard_from_parts(version_lineage(spark, versions), pins, missing, contributions(parcels, eff))
-    reports.write.mode("overwrite").partitionBy("report").parquet(store.path("reports", epoch_id))
+    # Each epoch has its own folder, replaced as a whole (and so marked complete) on a replay.
+    (reports.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("report").parquet(store.path("reports", epoch_id)))
 
 
 def start_quality_stream(spark: SparkSession, parcels: DataFrame, versions: DataFrame, adds_dir: str,
