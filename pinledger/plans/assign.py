@@ -52,11 +52,16 @@ class RegistryState:
     pin_log: DataFrame
     _eff: DataFrame | None = field(default=None, repr=False)
 
-    def effective(self) -> DataFrame:
-        """Every version's effective changes, checkpointed once: the batch reads them several times."""
+    def effective(self, among: DataFrame | None = None) -> DataFrame:
+        """Effective changes of the versions in ``among`` (all when None), checkpointed once.
+
+        A batch reads them several times; limiting them to the versions that sent
+        requests keeps them small when most versions are idle.
+        """
         if self._eff is None:
             spark = self.parcels.sparkSession
-            eff = effective_changes(spark, self.versions, net_version_deltas(self.adds, self.deletes))
+            eff = effective_changes(spark, self.versions, net_version_deltas(self.adds, self.deletes),
+                                    among=among)
             self._eff = eff.checkpoint(eager=True)
         return self._eff
 
@@ -162,8 +167,8 @@ def plan_batch(state: RegistryState, requests: DataFrame, seed: int | None = Non
     """
     if seed is None:
         seed = seed_from_parcels(state.parcels, floor)
-    eff = state.effective()
     prepared = prepared_requests(requests, state.versions)
+    eff = state.effective(among=prepared.where(F.col("known_version")))
     firsts = first_requests(prepared, order_col)
     matches = match_first_requests(firsts, state.parcels, eff, rows_per_task)
 

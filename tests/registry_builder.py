@@ -1,4 +1,4 @@
-"""Builds small registries on disk from rows written in the tests."""
+"""Builds small registries on disk from rows written in the tests; every row here is made up for the tests."""
 
 from __future__ import annotations
 
