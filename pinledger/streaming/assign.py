@@ -66,11 +66,11 @@ def serve_micro_batch(spark: SparkSession, reg: Registry, ledger: Ledger, batch:
         if cut is None:
             store_batch(spark, ledger, prepared)
             return
+        prepared.plan = prepared.plan.served_before(cut["served_at"], cut["request_id"])
+        store_batch(spark, ledger, prepared)
         ts, rid = F.lit(cut["served_at"]).cast("timestamp"), F.lit(cut["request_id"]).cast("bigint")
-        before = (F.col("received_at") < ts) | ((F.col("received_at") == ts) & (F.col("request_id") < rid))
-        head = pending.where(before)
-        store_batch(spark, ledger, prepare_batch(reg, ledger, head, batch_id, floor=floor, order_col="received_at"))
-        pending = pending.where(~before).checkpoint(eager=True)
+        later = (F.col("received_at") > ts) | ((F.col("received_at") == ts) & (F.col("request_id") >= rid))
+        pending = pending.where(later).checkpoint(eager=True)
         sub += 1
 
 
