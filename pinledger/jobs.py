@@ -12,12 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pinledger import schemas as sc
 from pinledger.config import DEFAULT_FLOOR
 from pinledger.operators import audit, lookup, numbering, repair, reports, requests as req_ops, versions as ver
 from pinledger.operators.suggest import address_variant_suggestions as _suggest
 from pinledger.plans import assign as assign_plan
+from pinledger.plans import publish
+from pinledger.plans.commit import OUTCOMES, Ledger, run_batch, stored_outcomes
 from pinledger.plans.dashboard import quality_dashboard as _dashboard
-from pinledger.sources.tables import Registry, scan_parcels as _scan
+from pinledger.schemas import PARCEL_COLUMNS, REQUEST_COLUMNS
+from pinledger.session import new_run_dir
+from pinledger.sources.tables import Registry, scan_parcels as _scan, table_path
 
 
 def _reg(spark: SparkSession, tables_dir: str) -> Registry:
@@ -175,7 +180,6 @@ def unmatched_requests(spark, tables_dir):
     prepared = req_ops.prepared_requests(reg.requests, reg.versions)
     firsts = assign_plan.first_requests(prepared)
     found = assign_plan.match_first_requests(firsts, reg.parcels, state.effective()).select("request_id")
-    from pinledger.schemas import REQUEST_COLUMNS
     return (prepared.where(F.col("known_version")).join(found, "request_id", "left_anti")
             .select(*REQUEST_COLUMNS))
 
@@ -333,66 +337,56 @@ def allocation_ranges(spark, tables_dir):
 # --- jobs that store their output ------------------------------------------------------
 
 def _run_dir(spark: SparkSession, job: str) -> str:
-    from pinledger.session import new_run_dir
     return new_run_dir(spark, job)
 
 
 def load_requests(spark, tables_dir):
     """Write the intake table (one row per request) and return it as stored."""
-    from pinledger.plans.publish import store_table
     reg = _reg(spark, tables_dir)
-    return store_table(spark, req_ops.load_requests(reg.requests, reg.versions), _run_dir(spark, "intake"))
+    return publish.store_table(spark, req_ops.load_requests(reg.requests, reg.versions), _run_dir(spark, "intake"))
 
 
 def load_parcels(spark, tables_dir):
     """Validate and load the parcels snapshot into a fresh registry folder."""
-    from pinledger.plans.publish import load_parcels as _load
-    from pinledger.sources.tables import table_path
-    return _load(spark, table_path(tables_dir, "parcels"), f"{_run_dir(spark, 'registry')}/parcels")
+    return publish.load_parcels(spark, table_path(tables_dir, "parcels"), f"{_run_dir(spark, 'registry')}/parcels")
 
 
 def reissue_duplicate_pins(spark, tables_dir, seed: int | None = None, floor: int = DEFAULT_FLOOR):
-    from pinledger.plans.publish import reissue_and_store
     parcels = _reg(spark, tables_dir).parcels
     if seed is None:
         seed = numbering.seed_from_parcels(parcels, floor)
-    return reissue_and_store(spark, parcels, seed, f"{_run_dir(spark, 'reissue')}/parcels")
+    return publish.reissue_and_store(spark, parcels, seed, f"{_run_dir(spark, 'reissue')}/parcels")
 
 
 def quality_dashboard(spark, tables_dir):
     """Write both dashboard reports for every version and return them as stored."""
-    from pinledger.plans.publish import store_table
-    return store_table(spark, quality_dashboard_view(spark, tables_dir), _run_dir(spark, "dashboard"),
+    return publish.store_table(spark, quality_dashboard_view(spark, tables_dir), _run_dir(spark, "dashboard"),
                        partition_by=["report"])
 
 
 def version_reconcile(spark, tables_dir, parent: str | None = None, child: str | None = None,
                       prefer: str = "parent"):
     """Merge the parent's changes into the child; write the merged child and every conflict."""
-    from pinledger.plans.publish import reconcile_and_store
     reg = _reg(spark, tables_dir)
     parent = parent or _busiest(reg, 0)
     child = child or _busiest(reg, 1)
-    return reconcile_and_store(spark, reg.parcels, reg.versions, _net(reg), parent, child, prefer,
+    return publish.reconcile_and_store(spark, reg.parcels, reg.versions, _net(reg), parent, child, prefer,
                                _run_dir(spark, "reconcile"))
 
 
 def version_post(spark, tables_dir, version: str | None = None):
-    from pinledger.plans.publish import post_version
     reg = _reg(spark, tables_dir)
     version = version or _busiest(reg, 0)
-    return post_version(spark, reg.parcels, reg.versions, _net(reg), version, _run_dir(spark, "post"))
+    return publish.post_version(spark, reg.parcels, reg.versions, _net(reg), version, _run_dir(spark, "post"))
 
 
 def weekly_reconcile_and_post(spark, tables_dir):
-    from pinledger.plans.publish import weekly_reconcile_and_post as _weekly
     reg = _reg(spark, tables_dir)
-    return _weekly(spark, reg.parcels, reg.versions, _net(reg), _run_dir(spark, "weekly"))
+    return publish.weekly_reconcile_and_post(spark, reg.parcels, reg.versions, _net(reg), _run_dir(spark, "weekly"))
 
 
 def assign_pins(spark, tables_dir, batch_id: int = 0):
     """Serve the requests table as one batch, store every output, and return the stored outcomes."""
-    from pinledger.plans.commit import Ledger, run_batch, stored_outcomes
     reg = _reg(spark, tables_dir)
     ledger = Ledger(spark, _run_dir(spark, "ledger"))
     run_batch(spark, reg, ledger, reg.requests, batch_id)
@@ -401,7 +395,6 @@ def assign_pins(spark, tables_dir, batch_id: int = 0):
 
 def assign_pins_dry_run(spark, tables_dir, batch_id: int = 0):
     """Decide the batch and store only its number range; return the outcomes it would have."""
-    from pinledger.plans.commit import Ledger, run_batch
     reg = _reg(spark, tables_dir)
     ledger = Ledger(spark, _run_dir(spark, "ledger"))
     return run_batch(spark, reg, ledger, reg.requests, batch_id, dry_run=True).plan.outcomes()
@@ -409,8 +402,6 @@ def assign_pins_dry_run(spark, tables_dir, batch_id: int = 0):
 
 def commit_assignment_batch(spark, tables_dir, batch_id: int = 0):
     """Store a batch, replay it as after a stop, and return the stored row count per output."""
-    from pinledger import schemas as sc
-    from pinledger.plans.commit import OUTCOMES, Ledger, run_batch
     reg = _reg(spark, tables_dir)
     ledger = Ledger(spark, _run_dir(spark, "ledger"))
     run_batch(spark, reg, ledger, reg.requests, batch_id)
@@ -432,6 +423,5 @@ def assignment_results(spark, tables_dir):
     reg = _reg(spark, tables_dir)
     state = _state(reg)
     plan = assign_plan.plan_batch(state, reg.requests)
-    from pinledger.schemas import PARCEL_COLUMNS
     images = assign_plan.changed_images(plan, state)
     return images.select(F.col("pin").alias("NEW PIN"), "named_version", "request_id", *PARCEL_COLUMNS)
