@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from pinledger.config import ROOT_VERSION
 from pinledger.functions.predicates import is_active
 from pinledger.functions.text import blank_null
-from pinledger.operators.broadcast import broadcast_if_small
-from pinledger.operators.skew import salted_join
 from pinledger.operators.versions import effective_changes, version_lineage
 
 REPORT_COLUMNS = ["named_version", "report", "pin", "addr_std", "mapreg", "n"]
 
+# Version metadata is a few dozen names; the dashboard refuses far longer lists.
+MAX_VERSIONS = 10_000
+
 
 def base_pin_counts(parcels: DataFrame) -> DataFrame:
     return (parcels.where(is_active() & F.col("pin").isNotNull())
@@ -55,22 +56,26 @@ def dashboard_from_parts(lineage: DataFrame, pin_counts: DataFrame, missing_coun
     """Assemble every version's duplicate and missing reports from base counts and contributions.
 
     The base reports are the root version's; ``lineage`` (named_version, root)
-    hands them down to every version whose root it is.
+    hands them down to every version whose root it is. The version names are a
+    short list of metadata (checked against ``MAX_VERSIONS``), so each base row is
+    repeated once per version by a generator, with no join.
     """
-    names, small = broadcast_if_small(lineage.select("named_version", "root"))
+    names = sorted(r[0] for r in lineage.where(F.col("root") == ROOT_VERSION).select("named_version")
+                   .limit(MAX_VERSIONS + 1).collect())
+    if len(names) > MAX_VERSIONS:
+        raise ValueError(f"more than {MAX_VERSIONS} versions; the dashboard expects a short version list")
 
-    def inherit(rows: DataFrame, key: str) -> DataFrame:
-        tagged = rows.withColumn("root", F.lit(ROOT_VERSION))
-        if small:
-            return tagged.join(names, "root").drop("root")
-        return salted_join(tagged, names, ["root"], key).drop("root")
+    def inherit(rows: DataFrame) -> DataFrame:
+        if not names:
+            return rows.withColumn("named_version", F.lit(None).cast("string")).limit(0)
+        return rows.withColumn("named_version", F.explode(F.array(*[F.lit(n) for n in names])))
 
     pin_delta = (contrib.where(F.col("kind") == "pin").groupBy("named_version", "pin")
                  .agg(F.sum("sign").alias("delta")))
     touched_pins = (pin_delta.join(pin_counts, "pin", "left")
                     .select("named_version", "pin", (F.coalesce("base_n", F.lit(0)) + F.col("delta")).alias("n")))
     base_dups = pin_counts.where(F.col("base_n") > 1).select("pin", F.col("base_n").alias("n"))
-    dup_rows = (inherit(base_dups, "pin").join(pin_delta.select("named_version", "pin"),
+    dup_rows = (inherit(base_dups).join(pin_delta.select("named_version", "pin"),
                                                ["named_version", "pin"], "left_anti")
                 .unionByName(touched_pins)
                 .where(F.col("n") > 1))
@@ -85,7 +90,7 @@ def dashboard_from_parts(lineage: DataFrame, pin_counts: DataFrame, missing_coun
     base_miss = missing_counts.select("addr_std", "mapreg", F.col("base_n").alias("n"))
     md = miss_delta.select(F.col("named_version").alias("t_v"), F.col("addr_std").alias("t_addr"),
                            F.col("mapreg").alias("t_mapreg"))
-    inherited_miss = inherit(base_miss.withColumn("_id", F.xxhash64("addr_std", "mapreg")), "_id").drop("_id")
+    inherited_miss = inherit(base_miss)
     inherited_miss = inherited_miss.join(
         md, (F.col("named_version") == F.col("t_v")) & F.col("addr_std").eqNullSafe(F.col("t_addr"))
         & F.col("mapreg").eqNullSafe(F.col("t_mapreg")), "left_anti")
