@@ -6,16 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pinledger import schemas
+from pinledger.sources.storage import path_exists
 
 
 def table_path(base_dir: str, name: str) -> str:
-    """Location of table ``name`` under ``base_dir`` (one Parquet file or folder each)."""
+    """Location of table ``name`` under ``base_dir``: ``<name>.parquet`` (a file or a folder)."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one registry table with its declared schema; no inference."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(base_dir, name))
+    """Read one registry table with its declared schema; no inference.
+
+    ``<name>.parquet`` is read when present, else a folder named ``<name>``.
+    """
+    path = table_path(base_dir, name)
+    if not path_exists(spark, path) and path_exists(spark, f"{base_dir.rstrip('/')}/{name}"):
+        path = f"{base_dir.rstrip('/')}/{name}"
+    return spark.read.schema(schemas.TABLES[name]).parquet(path)
 
 
 class Registry:
