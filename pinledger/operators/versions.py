@@ -85,15 +85,18 @@ def net_version_deltas(adds: DataFrame, deletes: DataFrame) -> DataFrame:
 
 
 def effective_changes(spark: SparkSession, versions: DataFrame, net: DataFrame,
-                      only: str | None = None, among: DataFrame | None = None) -> DataFrame:
+                      only: str | None = None, among: DataFrame | None = None,
+                      pairs: DataFrame | None = None) -> DataFrame:
     """Per (named_version, objectid), the change that version's view shows against the base.
 
     It is the net change of the nearest ancestor-or-self (root excluded) that has
     one. Size is the net changes times the number of descendant versions, never the
     base table times the versions. ``only`` restricts the result to one version,
     ``among`` (a frame with a ``named_version`` column) to the versions it lists.
+    ``pairs`` may pass precomputed ``ancestor_pairs``.
     """
-    pairs = ancestor_pairs(spark, versions)
+    if pairs is None:
+        pairs = ancestor_pairs(spark, versions)
     if only is not None:
         pairs = pairs.where(F.col("named_version") == F.lit(only))
     if among is not None:

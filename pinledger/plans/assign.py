@@ -34,7 +34,7 @@ from pinledger.functions.time import utc_date
 from pinledger.operators.numbering import check_ceiling, number_rows, seed_from_parcels
 from pinledger.operators.requests import prepared_requests
 from pinledger.operators.skew import DEFAULT_ROWS_PER_TASK, salted_join
-from pinledger.operators.versions import IMAGE_COLUMNS, effective_changes, net_version_deltas
+from pinledger.operators.versions import IMAGE_COLUMNS, ancestor_pairs, effective_changes, net_version_deltas
 from pinledger.schemas import PARCEL_COLUMNS
 
 OUTCOMES = ("assigned", "no_match", "deferred", "collision", "audit_conflict", "unknown_version")
@@ -51,6 +51,13 @@ class RegistryState:
     deletes: DataFrame
     pin_log: DataFrame
     _eff: DataFrame | None = field(default=None, repr=False)
+    _pairs: DataFrame | None = field(default=None, repr=False)
+
+    def ancestors(self) -> DataFrame:
+        """(named_version, ancestor, distance) pairs, checkpointed once per batch."""
+        if self._pairs is None:
+            self._pairs = ancestor_pairs(self.parcels.sparkSession, self.versions).checkpoint(eager=True)
+        return self._pairs
 
     def effective(self, among: DataFrame | None = None) -> DataFrame:
         """Effective changes of the versions in ``among`` (all when None), checkpointed once.
@@ -61,7 +68,7 @@ class RegistryState:
         if self._eff is None:
             spark = self.parcels.sparkSession
             eff = effective_changes(spark, self.versions, net_version_deltas(self.adds, self.deletes),
-                                    among=among)
+                                    among=among, pairs=self.ancestors())
             self._eff = eff.checkpoint(eager=True)
         return self._eff
 

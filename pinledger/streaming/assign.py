@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pinledger.config import DEFAULT_FLOOR
-from pinledger.operators.versions import ancestor_pairs
 from pinledger.plans.assign import AssignmentPlan
 from pinledger.plans.commit import Ledger, prepare_batch, store_batch, stored_outcomes
 from pinledger.sources.tables import Registry
@@ -31,7 +30,7 @@ from pinledger.streaming.intake import request_stream
 SUB_BATCHES = 1 << 20
 
 
-def first_sequential_break(spark: SparkSession, plan: AssignmentPlan, versions: DataFrame):
+def first_sequential_break(plan: AssignmentPlan, pairs: DataFrame):
     """The earliest request whose batch verdict could differ from one-at-a-time service, or None.
 
     Two cases: a repeat of a rejected request (served again, not deferred), and a
@@ -45,7 +44,7 @@ def first_sequential_break(spark: SparkSession, plan: AssignmentPlan, versions:
     early = taken.join(assigned, "request_id").select(
         "objectid", F.col("named_version").alias("ancestor"), F.col("served_at").alias("e_at"),
         F.col("request_id").alias("e_id"))
-    below = ancestor_pairs(spark, versions).where(F.col("distance") > 0).select("named_version", "ancestor")
+    below = pairs.where(F.col("distance") > 0).select("named_version", "ancestor")
     earlier = (F.col("e_at") < F.col("served_at")) | (
         (F.col("e_at") == F.col("served_at")) & (F.col("e_id") < F.col("request_id")))
     shadowed = (taken.join(below, "named_version").join(early, ["objectid", "ancestor"]).where(earlier)
@@ -62,7 +61,7 @@ def serve_micro_batch(spark: SparkSession, reg: Registry, ledger: Ledger, batch:
     while not pending.isEmpty():
         batch_id = epoch_id * SUB_BATCHES + sub
         prepared = prepare_batch(reg, ledger, pending, batch_id, floor=floor, order_col="received_at")
-        cut = first_sequential_break(spark, prepared.plan, reg.versions)
+        cut = first_sequential_break(prepared.plan, prepared.state.ancestors())
         if cut is None:
             store_batch(spark, ledger, prepared)
             return
