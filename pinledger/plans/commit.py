@@ -123,9 +123,15 @@ class PreparedBatch:
 
 def prepare_batch(reg: Registry, ledger: Ledger, requests: DataFrame, batch_id: int,
                   floor: int = DEFAULT_FLOOR, ceiling: int = PIN_CEILING,
-                  order_col: str = "requested_at") -> PreparedBatch:
-    """Decide one batch against the registry and the ledger's earlier batches; writes nothing."""
+                  order_col: str = "requested_at", ancestors: DataFrame | None = None) -> PreparedBatch:
+    """Decide one batch against the registry and the ledger's earlier batches; writes nothing.
+
+    ``ancestors`` may pass the version ancestor pairs already computed for an
+    unchanged versions table (as a stream does for every micro-batch).
+    """
     state = ledger.registry_state(reg, before=batch_id)
+    if ancestors is not None:
+        state._pairs = ancestors
     seed, replayed, state_id = next_seed(ledger, reg.parcels, batch_id, floor)
     plan = plan_batch(state, requests, seed=seed, floor=floor, ceiling=ceiling, order_col=order_col)
     if state_id is None:

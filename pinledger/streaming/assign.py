@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pinledger.config import DEFAULT_FLOOR
+from pinledger.operators.versions import ancestor_pairs
 from pinledger.plans.assign import AssignmentPlan
 from pinledger.plans.commit import Ledger, prepare_batch, store_batch, stored_outcomes
 from pinledger.sources.tables import Registry
@@ -57,11 +58,13 @@ def serve_micro_batch(spark: SparkSession, reg: Registry, ledger: Ledger, batch:
                       floor: int = DEFAULT_FLOOR) -> None:
     """Serve one micro-batch of distinct, not yet served requests, in arrival order."""
     pending = batch.checkpoint(eager=True)
+    ancestors = ancestor_pairs(spark, reg.versions).checkpoint(eager=True)
     sub = 0
     while not pending.isEmpty():
         batch_id = epoch_id * SUB_BATCHES + sub
-        prepared = prepare_batch(reg, ledger, pending, batch_id, floor=floor, order_col="received_at")
-        cut = first_sequential_break(prepared.plan, prepared.state.ancestors())
+        prepared = prepare_batch(reg, ledger, pending, batch_id, floor=floor, order_col="received_at",
+                                 ancestors=ancestors)
+        cut = first_sequential_break(prepared.plan, ancestors)
         if cut is None:
             store_batch(spark, ledger, prepared)
             return
