@@ -1,7 +1,7 @@
 """Serving a batch of PIN requests as one Spark plan.
 
-The result equals submitting the distinct requests one at a time in
-(requested_at, request_id) order, each inside its editor's version:
+The distinct requests are served in (requested_at, request_id) order, each
+against its editor's version of the registry as stored before the batch:
 
 1. Derive each request's version (dots become underscores) and blank its key
    (NULL reads as ''). Unlisted versions end as ``unknown_version``.
@@ -14,7 +14,8 @@ The result equals submitting the distinct requests one at a time in
    ``audit_conflict``; else ``assigned``. Rejected requests still use their numbers.
    New numbers differ from one another, so each verdict is independent.
 5. Later requests with a taken key end as ``no_match``, or ``deferred`` when the
-   first one was rejected (they can be resubmitted).
+   first one was rejected (they can be resubmitted; the streaming job serves
+   them again at once).
 
 Versions are never materialized: matching and collision checks join the base
 table once and correct it with each version's effective changes.
@@ -50,14 +51,14 @@ class RegistryState:
     adds: DataFrame
     deletes: DataFrame
     pin_log: DataFrame
+    pairs: DataFrame | None = field(default=None, repr=False)
     _eff: DataFrame | None = field(default=None, repr=False)
-    _pairs: DataFrame | None = field(default=None, repr=False)
 
     def ancestors(self) -> DataFrame:
-        """(named_version, ancestor, distance) pairs, checkpointed once per batch."""
-        if self._pairs is None:
-            self._pairs = ancestor_pairs(self.parcels.sparkSession, self.versions).checkpoint(eager=True)
-        return self._pairs
+        """(named_version, ancestor, distance) pairs, checkpointed once unless given."""
+        if self.pairs is None:
+            self.pairs = ancestor_pairs(self.parcels.sparkSession, self.versions).checkpoint(eager=True)
+        return self.pairs
 
     def effective(self, among: DataFrame | None = None) -> DataFrame:
         """Effective changes of the versions in ``among`` (all when None), checkpointed once.

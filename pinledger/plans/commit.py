@@ -78,13 +78,13 @@ class Ledger:
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(self.path(name)))
 
-    def registry_state(self, reg: Registry, before: int) -> RegistryState:
+    def registry_state(self, reg: Registry, before: int, ancestors: DataFrame | None = None) -> RegistryState:
         """The registry as batches before ``before`` left it: input tables plus their stored changes."""
         adds = reg.parcel_adds.unionByName(self.read("parcel_adds", schemas.PARCEL_ADDS, before).drop("batch_id"))
         dels = reg.parcel_deletes.unionByName(
             self.read("parcel_deletes", schemas.PARCEL_DELETES, before).drop("batch_id"))
         log = reg.pin_log.unionByName(self.read("pin_log", schemas.PIN_LOG, before).drop("batch_id"))
-        return RegistryState(reg.parcels, reg.versions, adds, dels, log)
+        return RegistryState(reg.parcels, reg.versions, adds, dels, log, pairs=ancestors)
 
 
 def next_seed(ledger: Ledger, parcels: DataFrame, batch_id: int, floor: int) -> tuple[int, bool, int | None]:
@@ -129,9 +129,7 @@ def prepare_batch(reg: Registry, ledger: Ledger, requests: DataFrame, batch_id:
     ``ancestors`` may pass the version ancestor pairs already computed for an
     unchanged versions table (as a stream does for every micro-batch).
     """
-    state = ledger.registry_state(reg, before=batch_id)
-    if ancestors is not None:
-        state._pairs = ancestors
+    state = ledger.registry_state(reg, before=batch_id, ancestors=ancestors)
     seed, replayed, state_id = next_seed(ledger, reg.parcels, batch_id, floor)
     plan = plan_batch(state, requests, seed=seed, floor=floor, ceiling=ceiling, order_col=order_col)
     if state_id is None:
