@@ -267,9 +267,7 @@ def version_reconcile_view(spark, tables_dir, parent: str | None = None, child:
     reg = _reg(spark, tables_dir)
     parent = parent or _busiest(reg, 0)
     child = child or _busiest(reg, 1)
-    net = _net(reg)
-    views = {v: ver.version_view(spark, reg.parcels, reg.versions, net, v) for v in {parent, child}}
-    merge = ver.reconcile(reg.parcels, views[parent], views[child], prefer)
+    merge = ver.reconcile_versions(spark, reg.parcels, reg.versions, _net(reg), parent, child, prefer)
     return ver.merged_rows(merge)
 
 

@@ -187,19 +187,48 @@ def reconcile(ancestor: DataFrame, parent: DataFrame, child: DataFrame, prefer:
     anything else is a conflict resolved toward ``prefer``. Returns one row per
     objectid with the merged image (NULL when it resolves to no row) and a flag.
     """
-    if prefer not in ("parent", "child"):
-        raise ValueError("prefer must be 'parent' or 'child'")
     a = ancestor.select(F.col("objectid").alias("oid"), F.struct(*PARCEL_COLUMNS).alias("a"))
     p = parent.select(F.col("objectid").alias("oid"), F.struct(*PARCEL_COLUMNS).alias("p"))
     c = child.select(F.col("objectid").alias("oid"), F.struct(*PARCEL_COLUMNS).alias("c"))
     j = a.join(p, "oid", "full").join(c, "oid", "full")
-    ca = F.col("c").eqNullSafe(F.col("a"))
-    pa = F.col("p").eqNullSafe(F.col("a"))
-    pc = F.col("p").eqNullSafe(F.col("c"))
-    conflict = ~ca & ~pa & ~pc
-    chosen = (F.when(ca, F.col("p")).when(pa, F.col("c")).when(pc, F.col("p"))
-              .otherwise(F.col("p") if prefer == "parent" else F.col("c")))
-    return j.select(F.col("oid").alias("objectid"), chosen.alias("merged"), conflict.alias("conflict"))
+    return j.select(F.col("oid").alias("objectid"),
+                    *reconcile_columns(F.col("a"), F.col("p"), F.col("c"), prefer))
+
+
+def reconcile_versions(spark: SparkSession, parcels: DataFrame, versions: DataFrame, net: DataFrame,
+                       parent: str, child: str, prefer: str = "parent") -> DataFrame:
+    """``reconcile`` of two named versions against the root view, touching only changed parcels.
+
+    Both views equal the base table except where their effective changes touch
+    it, and there the merge is trivially the base row. So only the touched ids go
+    through the three-way merge; every other parcel passes through from the base
+    table (anti-joined with the touched ids), with no full outer join of views.
+    """
+    def side(version: str, alias: str) -> DataFrame:
+        eff = effective_changes(spark, versions, net, only=version)
+        image = F.when(F.col("change") == "upsert", F.struct(F.col("objectid"), *IMAGE_COLUMNS))
+        return eff.select(F.col("objectid").alias("oid"), image.alias(alias), F.lit(True).alias(f"{alias}_has"))
+
+    p, c = side(parent, "p"), side(child, "c")
+    touched = p.select("oid").unionByName(c.select("oid")).distinct()
+    base = parcels.select(F.col("objectid").alias("oid"), F.struct(*PARCEL_COLUMNS).alias("a"))
+    j = (touched.join(base, "oid", "left").join(p, "oid", "left").join(c, "oid", "left"))
+    pv = F.when(F.col("p_has"), F.col("p")).otherwise(F.col("a"))
+    cv = F.when(F.col("c_has"), F.col("c")).otherwise(F.col("a"))
+    merged_touched = reconcile_columns(F.col("a"), pv, cv, prefer)
+    changed = j.select(F.col("oid").alias("objectid"), *merged_touched)
+    untouched = (parcels.join(touched.withColumnRenamed("oid", "objectid"), "objectid", "left_anti")
+                 .select("objectid", F.struct(*PARCEL_COLUMNS).alias("merged"), F.lit(False).alias("conflict")))
+    return untouched.unionByName(changed)
+
+
+def reconcile_columns(a: F.Column, p: F.Column, c: F.Column, prefer: str) -> list[F.Column]:
+    """The merged image and conflict flag of one three-way merge (images as structs, NULL = no row)."""
+    if prefer not in ("parent", "child"):
+        raise ValueError("prefer must be 'parent' or 'child'")
+    ca, pa, pc = c.eqNullSafe(a), p.eqNullSafe(a), p.eqNullSafe(c)
+    chosen = F.when(ca, p).when(pa, c).when(pc, p).otherwise(p if prefer == "parent" else c)
+    return [chosen.alias("merged"), (~ca & ~pa & ~pc).alias("conflict")]
 
 
 def merged_rows(merge: DataFrame) -> DataFrame:

@@ -66,8 +66,7 @@ def store_table(spark: SparkSession, df: DataFrame, target: str, partition_by: l
 def reconcile_and_store(spark: SparkSession, parcels: DataFrame, versions: DataFrame, net: DataFrame,
                         parent: str, child: str, prefer: str, target: str) -> DataFrame:
     """Three-way merge of ``child`` with ``parent``; writes the merged child and every conflict."""
-    views = {v: ver.version_view(spark, parcels, versions, net, v) for v in {parent, child}}
-    merge = ver.reconcile(parcels, views[parent], views[child], prefer)
+    merge = ver.reconcile_versions(spark, parcels, versions, net, parent, child, prefer)
     merge.write.mode("overwrite").parquet(f"{target}/merge")
     stored = spark.read.parquet(f"{target}/merge")
     ver.merged_rows(stored).drop("conflict").write.mode("overwrite").parquet(f"{target}/merged_child")
@@ -87,8 +86,7 @@ def post_version(spark: SparkSession, parcels: DataFrame, versions: DataFrame, n
         raise ValueError(f"{version} has no parent to post into")
     parent = parent_row[0]
     p_view = ver.version_view(spark, parcels, versions, net, parent)
-    c_view = ver.version_view(spark, parcels, versions, net, version)
-    conflicts = ver.reconcile(parcels, p_view, c_view).where(F.col("conflict"))
+    conflicts = ver.reconcile_versions(spark, parcels, versions, net, parent, version).where(F.col("conflict"))
     if not conflicts.isEmpty():
         raise PostRefused(f"{version} still conflicts with {parent}")
     own = net.where(F.col("named_version") == version).drop("named_version")
