@@ -255,7 +255,11 @@ def cross_version_conflicts(net: DataFrame) -> DataFrame:
 def pending_edits_by_version(parcels: DataFrame, versions: DataFrame, adds: DataFrame,
                              deletes: DataFrame, net: DataFrame) -> DataFrame:
     """Per version: net upserts of existing parcels, inserts of new ones, deletes, last edit time."""
-    known = net.join(parcels.select("objectid").withColumn("in_base", F.lit(True)), "objectid", "left")
+    # Which changed ids exist in the base: a semi join keeps the base side to the changed ids,
+    # so the (small) changed-id list can be broadcast and the base table is only scanned.
+    in_base = (parcels.select("objectid").join(net.select("objectid").distinct(), "objectid", "left_semi")
+               .withColumn("in_base", F.lit(True)))
+    known = net.join(in_base, "objectid", "left")
     counts = known.groupBy("named_version").agg(
         F.count(F.when((F.col("change") == "upsert") & F.col("in_base").isNotNull(), 1)).alias("n_updates"),
         F.count(F.when((F.col("change") == "upsert") & F.col("in_base").isNull(), 1)).alias("n_inserts"),
