@@ -141,3 +141,16 @@ def test_nfkc_folding_example():
     raw = "１２  Maple   Avenue "
     assert python_fold_address(raw) == "12 MAPLE AVE"
     assert unicodedata.normalize("NFKC", "Ⅻ") == "XII"
+
+
+def test_assignment_is_the_same_when_hot_keys_are_salted(spark, odd_dir):
+    from pinledger.plans.assign import RegistryState, plan_batch
+    reg = Registry(spark, odd_dir)
+
+    def outcomes(rows_per_task):
+        state = RegistryState(reg.parcels, reg.versions, reg.parcel_adds, reg.parcel_deletes, reg.pin_log)
+        plan = plan_batch(state, reg.requests, rows_per_task=rows_per_task)
+        return set(rows_of(plan.outcomes())), set(rows_of(plan.numbered.select("request_id", "objectid", "new_pin")))
+
+    # A threshold of a few rows salts every repeated key, blank ones included.
+    assert outcomes(3) == outcomes(2_000_000)
