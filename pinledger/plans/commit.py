@@ -137,9 +137,38 @@ def prepare_batch(reg: Registry, ledger: Ledger, requests: DataFrame, batch_id:
     return PreparedBatch(batch_id, plan, state, state_id, replayed)
 
 
+class LogKeyViolation(RuntimeError):
+    """A log row about to be written would repeat a PIN or have none; nothing was written."""
+
+
+def guard_log_keys(plan: AssignmentPlan, pin_log: DataFrame) -> None:
+    """Refuse a batch whose kept PINs are NULL, repeated, or already in the log.
+
+    The plan never produces such rows; the check makes the log's key explicit
+    (for instance against another writer appending to the log meanwhile). It
+    reads only log PINs inside the batch's number range.
+    """
+    kept = plan.kept().select(F.col("new_pin").alias("pin_assigned"))
+    lo, hi = plan.seed + 1, plan.last_pin
+    logged = pin_log.where(F.col("pin_assigned").between(lo, hi)).select("pin_assigned")
+    problems = (kept.where(F.col("pin_assigned").isNull()).select(F.lit("null").alias("reason"))
+                .unionByName(kept.groupBy("pin_assigned").count().where(F.col("count") > 1)
+                             .select(F.lit("repeated").alias("reason")))
+                .unionByName(kept.join(logged, "pin_assigned", "left_semi").select(F.lit("logged").alias("reason"))))
+    found = problems.first()
+    if found is not None:
+        raise LogKeyViolation(f"a kept PIN is {found['reason']}; the batch was not stored")
+
+
 def store_batch(spark: SparkSession, ledger: Ledger, batch: PreparedBatch, dry_run: bool = False) -> None:
-    """Write the number range first, then (unless a dry run) outcomes, version changes and log rows."""
+    """Write the number range first, then (unless a dry run) outcomes, version changes and log rows.
+
+    The log-key check runs before anything is written.
+    """
     plan, batch_id = batch.plan, batch.batch_id
+    if not dry_run:
+        plan.materialize()
+        guard_log_keys(plan, batch.state.pin_log)
     first = plan.seed + 1 if plan.n_numbers else None
     last = plan.last_pin if plan.n_numbers else plan.seed
     alloc = spark.createDataFrame(
@@ -148,7 +177,6 @@ def store_batch(spark: SparkSession, ledger: Ledger, batch: PreparedBatch, dry_r
     ledger.write("allocations", alloc, batch_id)
     if dry_run:
         return
-    plan.materialize()
     ledger.write("outcomes", plan.outcomes(), batch_id)
     images = changed_images(plan, batch.state)
     edits = (images.withColumn("state_id", F.lit(batch.state_id).cast("bigint"))

@@ -139,3 +139,18 @@ def test_replay_rewrites_same_outputs_and_takes_no_new_numbers(spark):
     assert again.replayed and outcomes(again) == outcomes(first)
     assert ledger.allocations().count() == 1
     assert ledger.read("pin_log", schemas.PIN_LOG).count() == 4
+
+
+def test_log_key_guard_refuses_a_pin_logged_meanwhile(spark):
+    from pinledger.plans.commit import LogKeyViolation, prepare_batch, store_batch
+    folder = write_registry(spark, requests=[request(1, *ELM)])
+    reg = Registry(spark, folder)
+    ledger = Ledger(spark, new_run_dir(spark, "ledger"))
+    batch = prepare_batch(reg, ledger, reg.requests, 0, floor=0)
+    assert outcomes(batch)[1][0] == "assigned"
+    # Another writer logs 111 after the batch was decided (a made-up row for the test).
+    batch.state.pin_log = batch.state.pin_log.unionByName(
+        spark.createDataFrame([(111, "editor_b", "X", "Y", "park", 99, T0)], schemas.PIN_LOG))
+    with pytest.raises(LogKeyViolation):
+        store_batch(spark, ledger, batch)
+    assert ledger.allocations().count() == 0
