@@ -2,6 +2,7 @@
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pinledger import schemas
 from pinledger.operators.numbering import CeilingExceeded, seed_from_parcels
@@ -10,6 +11,7 @@ from pinledger.operators.versions import cross_version_conflicts, net_version_de
 from pinledger.plans.commit import Ledger, run_batch, stored_outcomes
 from pinledger.session import new_run_dir
 from pinledger.sources.tables import Registry
+from tests.helpers import rows_of
 from tests.registry_builder import T0, request, write_registry
 
 ELM = ("1 ELM AVE", "M1")
@@ -154,3 +156,30 @@ def test_log_key_guard_refuses_a_pin_logged_meanwhile(spark):
     with pytest.raises(LogKeyViolation):
         store_batch(spark, ledger, batch)
     assert ledger.allocations().count() == 0
+
+
+def test_batch_stopped_after_its_number_range_replays_to_the_same_result(spark):
+    from pinledger.plans.commit import ALLOCATIONS, prepare_batch
+    reqs = [request(1, *ELM), request(2, "", "M2"), request(3, *ELM)]
+    folder = write_registry(spark, requests=reqs)
+    reg = Registry(spark, folder)
+    clean = Ledger(spark, new_run_dir(spark, "ledger"))
+    run_batch(spark, reg, clean, reg.requests, 5, floor=0)
+
+    stopped = Ledger(spark, new_run_dir(spark, "ledger"))
+    batch = prepare_batch(reg, stopped, reg.requests, 5, floor=0)
+    # The stop: only the number range and the outcomes were written.
+    plan = batch.plan
+    stopped.write("allocations", spark.createDataFrame(
+        [(plan.seed, plan.seed + 1, plan.last_pin, plan.n_numbers, batch.state_id, False)],
+        T.StructType(ALLOCATIONS.fields[1:])), 5)
+    stopped.write("outcomes", plan.outcomes(), 5)
+    replay = run_batch(spark, reg, stopped, reg.requests, 5, floor=0)
+    assert replay.replayed
+
+    def stored(ledger):
+        return (sorted(rows_of(ledger.read("pin_log", schemas.PIN_LOG).drop("batch_id"))),
+                sorted(rows_of(ledger.read("parcel_adds", schemas.PARCEL_ADDS).drop("batch_id"))),
+                sorted(rows_of(stored_outcomes(ledger))),
+                sorted(rows_of(ledger.allocations())))
+    assert stored(stopped) == stored(clean)
