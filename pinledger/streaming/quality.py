@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pinledger import schemas
-from pinledger.operators.versions import IMAGE_COLUMNS, effective_changes, version_lineage
+from pinledger.operators.versions import IMAGE_COLUMNS, ancestor_pairs, effective_changes, version_lineage
 from pinledger.plans.dashboard import (
     REPORT_COLUMNS, base_missing_counts, base_pin_counts, contributions, dashboard_from_parts,
 )
@@ -88,8 +88,13 @@ class QualityStore:
 
 
 def update_reports(spark: SparkSession, store: QualityStore, parcels: DataFrame, versions: DataFrame,
-                   batch: DataFrame, epoch_id: int) -> None:
-    """Fold one micro-batch into the net changes and rewrite every version's reports."""
+                   batch: DataFrame, epoch_id: int, pairs: DataFrame | None = None,
+                   lineage: DataFrame | None = None) -> None:
+    """Fold one micro-batch into the net changes and rewrite every version's reports.
+
+    ``pairs`` and ``lineage`` may pass the version ancestry computed once for the
+    query, as the versions table does not change while it runs.
+    """
     prev_epoch = store.latest("net", before=epoch_id)
     rows = batch.select(*NET_COLUMNS)
     if prev_epoch is not None:
@@ -98,8 +103,9 @@ def update_reports(spark: SparkSession, store: QualityStore, parcels: DataFrame,
     reduce_net(rows).write.mode("overwrite").parquet(store.path("net", epoch_id))
     net = as_net_changes(spark.read.parquet(store.path("net", epoch_id)))
     pins, missing = store.base_counts(parcels)
-    eff = effective_changes(spark, versions, net)
-    reports = dashboard_from_parts(version_lineage(spark, versions), pins, missing, contributions(parcels, eff))
+    eff = effective_changes(spark, versions, net, pairs=pairs)
+    lineage = lineage if lineage is not None else version_lineage(spark, versions)
+    reports = dashboard_from_parts(lineage, pins, missing, contributions(parcels, eff))
     # Each epoch has its own folder, replaced as a whole (and so marked complete) on a replay.
     (reports.write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("report").parquet(store.path("reports", epoch_id)))
@@ -110,9 +116,11 @@ def start_quality_stream(spark: SparkSession, parcels: DataFrame, versions: Data
                          max_files_per_trigger: int | None = None, available_now: bool = True,
                          processing_time: str | None = None) -> StreamingQuery:
     store = QualityStore(spark, store_root)
+    pairs = ancestor_pairs(spark, versions).checkpoint(eager=True)
+    lineage = version_lineage(spark, versions).checkpoint(eager=True)
 
     def update(batch: DataFrame, epoch_id: int) -> None:
-        update_reports(spark, store, parcels, versions, batch, epoch_id)
+        update_reports(spark, store, parcels, versions, batch, epoch_id, pairs, lineage)
 
     writer = (change_stream(spark, adds_dir, deletes_dir, max_files_per_trigger).writeStream
               .foreachBatch(update).option("checkpointLocation", checkpoint))
