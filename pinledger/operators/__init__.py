@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame steps: lookups, reports, numbering, repairs, requests, versions."""

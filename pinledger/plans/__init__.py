@@ -1,0 +1 @@
+"""Multi-step plans: batch assignment, stored ledgers, dashboards and publishing jobs."""

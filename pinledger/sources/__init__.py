@@ -1,0 +1 @@
+"""Reading the registry tables, storage helpers and the JDBC reader."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs: request intake, continuous assignment, continuous dashboards."""
