@@ -27,6 +27,12 @@ _RADIX = 0x9E3779B97F4A7C15
 _PLACE = _mix.integers(1, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def _as_batch(columns: dict[str, object], fields: pa.Schema) -> pa.RecordBatch:
+    arrays = [columns[f.name] for f in fields]
+    return pa.RecordBatch.from_arrays([a if isinstance(a, pa.Array) else pa.array(a, f.type)
+                                       for a, f in zip(arrays, fields)], schema=fields)
+
+
 def map_texts(docs: DataFrame, key: str, text: str, schema: str,
               work: Callable[[list[int], list[str]], dict[str, object]]) -> DataFrame:
     """Apply ``work(keys, texts)`` to every row's whole text; NULL texts are read as empty.
@@ -46,12 +52,39 @@ def map_texts(docs: DataFrame, key: str, text: str, schema: str,
                 stop = max(start + 1, int(np.searchsorted(ends, done + SLICE_BYTES, "right")))
                 part = batch.slice(start, stop - start)
                 out = work(part.column(0).to_pylist(), part.column(1).to_pylist())
-                yield pa.RecordBatch.from_arrays([pa.array(out[f.name], f.type) for f in fields], schema=fields)
+                yield _as_batch(out, fields)
                 start = stop
 
     return narrow.mapInArrow(run, schema)
 
 
+def map_groups(rows: DataFrame, keys: list[str], work: Callable[[pa.Table], dict[str, object]],
+               schema: str) -> DataFrame:
+    """Apply ``work`` to the rows of each combination of ``keys``; cheaper than a call from Spark for each group."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        open_group: list[pa.Table] = []  # the last group seen, which the next batch may continue
+        for batch in batches:
+            table = pa.table(batch)
+            if not len(table):
+                continue
+            columns = [table[k].to_numpy() for k in keys]
+            cuts = np.flatnonzero(np.any([c[1:] != c[:-1] for c in columns], axis=0)) + 1
+            begins = [0, *cuts.tolist()]
+            if open_group and any(open_group[-1][k][-1] != table[k][0] for k in keys):
+                yield _as_batch(work(pa.concat_tables(open_group).combine_chunks()), fields)
+                open_group = []
+            for begin, end in zip(begins[:-1], begins[1:]):
+                yield _as_batch(work(pa.concat_tables([*open_group, table.slice(begin, end - begin)]).combine_chunks()), fields)
+                open_group = []
+            open_group.append(table.slice(begins[-1]))
+        if open_group:
+            yield _as_batch(work(pa.concat_tables(open_group).combine_chunks()), fields)
+
+    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
+
+
 def scrambled(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values so that every output bit depends on every input bit."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

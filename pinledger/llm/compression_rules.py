@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pandas as pd
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pinledger.llm.arrow_texts import SPACES, map_texts
 
@@ -52,26 +54,40 @@ def compression_verdict(data: bytes, compressor: zstandard.ZstdCompressor) -> tu
     return whole, bad, low <= whole <= high and bad <= CHUNK_SHARE * len(ratios)
 
 
+def judged(text: str, compressor: zstandard.ZstdCompressor) -> tuple:
+    """Everything in ``SCHEMA`` after doc_id, for one text."""
+    data = text.encode("utf-8", "surrogatepass")
+    words = data.split()
+    lines = [line for line in data.split(b"\n") if line.strip(SPACES)]
+    repeats = repeated_words(words)
+    failed = len(words) < 50 or 100 * repeats > 50 * len(words)
+    ratio, bad, banded = compression_verdict(data, compressor)
+    return (len(words), len(text) - sum(data.count(c) for c in SPACES), sum(data.count(c) for c in SYMBOLS),
+            len(lines) - len(set(lines)), repeats, failed, banded and not failed, ratio, bad)
+
+
 def quality_rules(docs: DataFrame) -> DataFrame:
     """Statistics and verdict for every row of ``docs`` (doc_id, text); other columns are ignored.
 
     NULL and empty texts have no words and fail. Words are separated by ASCII white
     space; lines by line feeds. Repeated rows are judged each on its own.
     """
+    names = [f.split()[0] for f in SCHEMA.split(", ")]
+
     def work(keys: list[int], texts: list[str]) -> dict[str, object]:
         compressor = zstandard.ZstdCompressor(level=1)
-        out: dict[str, list] = {f.split()[0]: [] for f in SCHEMA.split(", ")}
-        for key, text in zip(keys, texts):
-            data = text.encode("utf-8", "surrogatepass")
-            words = data.split()
-            lines = [line for line in data.split(b"\n") if line.strip(SPACES)]
-            repeats = repeated_words(words)
-            failed = len(words) < 50 or 100 * repeats > 50 * len(words)
-            ratio, bad, banded = compression_verdict(data, compressor)
-            row = (key, len(words), len(text) - sum(data.count(c) for c in SPACES), sum(data.count(c) for c in SYMBOLS),
-                   len(lines) - len(set(lines)), repeats, failed, banded and not failed, ratio, bad)
-            for column, value in zip(out.values(), row):
-                column.append(value)
-        return out
+        return dict(zip(names, [keys, *zip(*(judged(text, compressor) for text in texts))]))
 
     return map_texts(docs, "doc_id", "text", SCHEMA, work)
+
+
+def keep_documents(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose text the rules keep, with all their columns; no text is shuffled."""
+    verdict = SCHEMA.split(", ").index("kept boolean") - 1
+
+    @F.pandas_udf("boolean")
+    def kept(texts: pd.Series) -> pd.Series:
+        compressor = zstandard.ZstdCompressor(level=1)
+        return texts.fillna("").map(lambda text: judged(text, compressor)[verdict]).astype(bool)
+
+    return docs.where(kept("text"))

@@ -4,7 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pinledger.llm import compression_rules, packing, repeated_lines, secrets, shingle_join
+from pinledger.llm import (
+    byte_classifier,
+    compression_rules,
+    dropout_pieces,
+    main_text,
+    packing,
+    repeated_lines,
+    secrets,
+    shingle_join,
+    vector_links,
+)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -35,3 +45,23 @@ def deduplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near duplicates that each document belongs to."""
     return shingle_join.group_similar(_table(spark, tables_dir, "documents"))
+
+
+def link_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of near-duplicate vectors of each embedding, and the group it belongs to."""
+    return vector_links.link_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that each document is of good quality, learned from the labelled ones."""
+    return byte_classifier.score_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def encode_with_dropout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as subword ids with merges left out at random."""
+    return dropout_pieces.encode_documents(_table(spark, tables_dir, "documents"))
+
+
+def extract_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text.extract_pages(_table(spark, tables_dir, "pages"))

@@ -86,7 +86,7 @@ def drop_repeated_lines(docs: DataFrame, passage: int = PASSAGE, gram: int = GRA
     whose every line is a repeat becomes empty, a NULL text stays NULL.
     """
     deleted = repeated_passages(docs.select("doc_id", "text"), passage, gram) \
-        .select(F.col("doc_id").alias("_repeat_doc_id"), F.col("text_hash").alias("_repeat_text_hash"), F.col("deleted").alias("_repeat_lines"))
+        .toDF("_repeat_doc_id", "_repeat_text_hash", "_repeat_lines")
     lines = F.split("text", "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_repeat_lines")
     joined = docs.join(deleted, F.col("doc_id").eqNullSafe(F.col("_repeat_doc_id"))

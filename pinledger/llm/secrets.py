@@ -15,6 +15,7 @@ from dataclasses import dataclass, field
 from re import _parser as pattern_parser
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -205,7 +206,7 @@ def mask_secrets(docs: DataFrame, mask: str = "[secret]", more_rules: tuple[Rule
     find = span_finder((*BASE_RULES, *more_rules))
 
     @F.pandas_udf("string")
-    def masked(texts):
+    def masked(texts: pd.Series) -> pd.Series:
         filled = texts.fillna("").tolist()
         out = []
         for begin in range(0, len(filled), 500):

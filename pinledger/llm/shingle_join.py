@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pinledger.llm.arrow_texts import map_texts, scrambled, shingle_sets
+from pinledger.llm.arrow_texts import map_groups, map_texts, scrambled, shingle_sets
 from pinledger.llm.components import components
 from pinledger.session import shared_dir
 
@@ -123,32 +123,19 @@ def _verified(links: DataFrame, docs: DataFrame, width: int, percent: int) -> Da
 def _pairs_across(rows: DataFrame, percent: int) -> DataFrame:
     """Candidate links between points of one key that are not connected yet.
 
-    ``rows`` (key, low, high, slice, id, component, hub, n, point) comes sorted by its first
-    three columns, in whole groups per partition.
+    ``rows``: key, low, high, slice, id, component, hub, n, point; a group is compared
+    within itself or, if ``low`` and ``high`` differ, between those two slices.
     """
-    def joined(group: pa.Table) -> pa.RecordBatch:
+    def joined(group: pa.Table) -> dict[str, object]:
         column = {c: group[c].to_numpy() for c in ("id", "component", "hub", "n", "slice")}
         i, j = pairs_within_bounds(_as_points(group["point"]), column["n"], percent)
         a, b = column["id"][i], column["id"][j]
         new = (column["component"][i] != column["component"][j]) & (column["hub"][i] != a) & (column["hub"][i] != b)
         if group["low"][0] != group["high"][0]:
             new &= column["slice"][i] != column["slice"][j]
-        return pa.RecordBatch.from_arrays([np.maximum(a, b)[new], np.minimum(a, b)[new]], ["a", "b"])
+        return {"a": np.maximum(a, b)[new], "b": np.minimum(a, b)[new]}
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = None
-        for batch in batches:
-            rows = pa.table(batch) if rest is None else pa.concat_tables([rest, pa.table(batch)]).combine_chunks()
-            names = [rows[c].to_numpy() for c in ("key", "low", "high")]
-            cuts = np.flatnonzero(np.any([n[1:] != n[:-1] for n in names], axis=0)) + 1
-            begins = np.concatenate(([0], cuts))
-            for begin, end in zip(begins[:-1], begins[1:]):
-                yield joined(rows.slice(begin, end - begin))
-            rest = rows.slice(begins[-1])
-        if rest is not None and len(rest):
-            yield joined(rest)
-
-    return rows.mapInArrow(run, "a long, b long")
+    return map_groups(rows, ["key", "low", "high"], joined, "a long, b long")
 
 
 def group_similar(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -188,8 +175,7 @@ def group_similar(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFra
         .select("key", F.least("slice", "other").alias("low"), F.greatest("slice", "other").alias("high"), "slice",
                 "id", "component", "hub") \
         .join(points.toDF("id", "n", "point"), "id")
-    grouped = sliced.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
-    more = _verified(_pairs_across(grouped, percent).distinct().checkpoint(), docs, width, percent)
+    more = _verified(_pairs_across(sliced, percent).distinct().checkpoint(), docs, width, percent)
 
     found = components(first.union(more)).withColumnRenamed("id", "class")
     return table.select("doc_id", *same).join(classes, same, "left").join(found, "class", "left") \
