@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pinledger.llm.arrow_texts import map_texts
 from pinledger.session import shared_dir
 
-CACHED_CHUNKS = 1_000_000  # per Python worker; a full cache starts anew
+CACHED_CHUNKS = 1_500_000  # per Python worker; a full cache starts anew
 BLOCK_PIECES = 12_000  # pieces packed together; larger blocks fill slightly better and take longer
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -44,39 +44,33 @@ class Capacity:
 class ChunkEncoder:
     """Token ids of a text as packed 32-bit integers.
 
-    The vocabulary has no token across white space, so each space-free chunk is
-    encoded once by the tokenizer and remembered.
+    The vocabulary has no token across white space and ignores case, so each chunk
+    between spaces is encoded once, in lower case, and remembered.
     """
-    # A trailing run of ASCII punctuation after an ASCII letter or digit is always a token run of its own.
-    _TAIL = re.compile(rb"(.*[A-Za-z0-9])([^A-Za-z0-9\x80-\xff'<>|]+)", re.DOTALL)
+    # Common signs after an ASCII letter or digit, up to a space, are a token run of their own.
+    _TAIL = re.compile(rb"[!#$%&)*,.:;?](?<=[a-z0-9].)[!#$%&)*,.:;?]*(?=\s)")
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_file(path)
         self._known: dict[bytes, bytes] = {}
 
-    def _encode_new(self, chunks: set[bytes]) -> None:
-        if len(self._known) > CACHED_CHUNKS:
-            self._known.clear()
-        known = self._known
-        split = {c: (m[1].lower(), m[2]) if (m := self._TAIL.fullmatch(c)) and m[1].isascii() else (c,) for c in chunks}
-        fresh = list({p for parts in split.values() for p in parts} - known.keys())
-        for begin in range(0, len(fresh), 4096):
-            part = fresh[begin:begin + 4096]
-            encoded = self._tokenizer.encode_batch_fast([p.decode("utf-8", "replace") for p in part],
-                                                        add_special_tokens=False)
-            known.update((p, array("I", e.ids).tobytes()) for p, e in zip(part, encoded))
-        for chunk, parts in split.items():
-            known[chunk] = b"".join([known[p] for p in parts])
+    def _chunks(self, text: str) -> list[bytes]:
+        data = text.encode("utf-8", "replace")
+        if b"<|" in data:  # the names of special tokens keep their case
+            return data.split()
+        return self._TAIL.sub(rb" \g<0>", data.lower() + b"\n").split()
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        chunked = [t.encode("utf-8", "replace").split() for t in texts]
+        chunked = [self._chunks(t) for t in texts]
         distinct = set().union(*chunked)
-        if fresh := distinct - self._known.keys():
-            if len(self._known) + len(fresh) > CACHED_CHUNKS:
-                self._known.clear()
-                fresh = distinct
-            self._encode_new(fresh)
+        if len(self._known) + len(distinct) > CACHED_CHUNKS:
+            self._known.clear()
+        fresh = list(distinct - self._known.keys())
+        for begin in range(0, len(fresh), 4096):
+            part = fresh[begin:begin + 4096]
+            encoded = self._tokenizer.encode_batch_fast([c.decode() for c in part], add_special_tokens=False)
+            self._known.update((c, array("I", e.ids).tobytes()) for c, e in zip(part, encoded))
         get = self._known.__getitem__
         return [b"".join(map(get, chunks)) for chunks in chunked]
 
