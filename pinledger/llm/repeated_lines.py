@@ -22,11 +22,20 @@ WORD = r"[^\x20\x09-\x0D]+"
 DOC = ["doc_id", "text_hash"]  # names one text; rows that repeat both are one document
 
 
+def word_count(line: Column) -> Column:
+    """Number of words; only lines with more than single spaces between them need the pattern."""
+    odd = F.startswith(line, F.lit(" ")) | F.endswith(line, F.lit(" ")) | (line == "")
+    for space in ("  ", "\t", "\r", "\x0b", "\x0c"):
+        odd = odd | F.contains(line, F.lit(space))
+    spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit("")))
+    return F.when(odd, F.regexp_count(line, F.lit(WORD))).otherwise(spaces + 1).cast("long")
+
+
 def line_hashes(docs: DataFrame) -> DataFrame:
     """Each text's lines that have words: position, hash, words, and words before the line."""
     lines = (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")))
              .select(*DOC, F.col("pos").alias("line"), F.xxhash64("col").alias("hash"),
-                     F.regexp_count("col", F.lit(WORD)).cast("long").alias("words"))
+                     word_count(F.col("col")).alias("words"))
              .where("words > 0").distinct())
     before = Window.partitionBy(*DOC).orderBy("line").rowsBetween(Window.unboundedPreceding, -1)
     return lines.withColumn("begin", F.coalesce(F.sum("words").over(before), F.lit(0))) \

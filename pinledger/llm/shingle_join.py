@@ -26,6 +26,7 @@ from pinledger.session import shared_dir
 
 GROUPS = 256  # coordinates of a count vector
 KEYS, KEY_MINIMA = 40, 3  # at similarity 0.75: (1 - 0.75 ** 3) ** 40 = 4e-10
+FULL = 255  # a coordinate of this many or more; two of them bound nothing
 LEAF = 32  # points under one box
 SLICE_POINTS = 2_000  # larger groups of points are joined slice by slice, in several tasks
 
@@ -52,7 +53,7 @@ def described(docs: DataFrame, width: int) -> DataFrame:
         counts = [np.bincount((s & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS) for s in sets]
         return {"doc_id": keys, "n_shingles": [len(s) for s in sets], "low": [n[0] for n in names],
                 "high": [n[1] for n in names],
-                "point": [np.minimum(c, 65_535).astype("<u2").tobytes() for c in counts],
+                "point": [np.minimum(c, FULL).astype(np.uint8).tobytes() for c in counts],
                 "keys": [sketch_keys(s) if len(s) else [] for s in sets]}
 
     schema = "doc_id long, n_shingles long, low long, high long, point binary, keys array<long>"
@@ -64,6 +65,12 @@ def _overlap_needed(sizes: np.ndarray, others: np.ndarray, percent: int) -> np.n
     return -(-percent * (sizes + others) // (100 + percent))
 
 
+def _shared_at_most(points: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Bound on the shingles that pairs of points share."""
+    least = np.minimum(points, others)
+    return np.where(least.max(axis=-1) == FULL, np.iinfo(np.int64).max, least.sum(axis=-1, dtype=np.int64))
+
+
 def pairs_within_bounds(points: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions (i < j) of the points whose summed minima allow the similarity, by way of boxes over them."""
     order = np.lexsort((points.argmax(axis=1), sizes))
@@ -72,9 +79,9 @@ def pairs_within_bounds(points: np.ndarray, sizes: np.ndarray, percent: int) ->
     fewest = np.array([sizes[leaf].min() for leaf in leaves])
     left, right = [], []
     for at, leaf in enumerate(leaves):
-        room = np.minimum(corners[at], corners[at:]).sum(axis=1, dtype=np.int64)
+        room = _shared_at_most(corners[at], corners[at:])
         for other in at + np.flatnonzero(room >= _overlap_needed(fewest[at], fewest[at:], percent)):
-            shared = np.minimum(points[leaf][:, None], points[leaves[other]][None]).sum(axis=2, dtype=np.int64)
+            shared = _shared_at_most(points[leaf][:, None], points[leaves[other]][None])
             need = _overlap_needed(sizes[leaf][:, None], sizes[leaves[other]][None], percent)
             i, j = np.nonzero(shared >= need)
             i, j = leaf[i], leaves[other][j]
@@ -85,7 +92,7 @@ def pairs_within_bounds(points: np.ndarray, sizes: np.ndarray, percent: int) ->
 
 
 def _as_points(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), "<u2").reshape(-1, GROUPS)
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, GROUPS)
 
 
 def _bounded(links: DataFrame, points: DataFrame, percent: int) -> DataFrame:
@@ -94,7 +101,7 @@ def _bounded(links: DataFrame, points: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             a, b = _as_points(batch["point"]), _as_points(batch["other"])
             need = _overlap_needed(batch["n"].to_numpy(), batch["m"].to_numpy(), percent)
-            keep = np.minimum(a, b).sum(axis=1, dtype=np.int64) >= need
+            keep = _shared_at_most(a, b) >= need
             yield batch.select(["a", "b"]).filter(pa.array(keep))
 
     return links.join(points.toDF("a", "n", "point"), "a").join(points.toDF("b", "m", "other"), "b") \
@@ -123,8 +130,9 @@ def _verified(links: DataFrame, docs: DataFrame, width: int, percent: int) -> Da
 def _pairs_across(rows: DataFrame, percent: int) -> DataFrame:
     """Candidate links between points of one key that are not connected yet.
 
-    ``rows``: key, low, high, slice, id, component, hub, n, point; a group is compared
-    within itself or, if ``low`` and ``high`` differ, between those two slices.
+    ``rows``: key, low, high, slice, id, component, hub, n, point, keys; a group is compared
+    within itself or, if ``low`` and ``high`` differ, between those two slices. Of all keys
+    that two points share, only the first gives the pair.
     """
     def joined(group: pa.Table) -> dict[str, object]:
         column = {c: group[c].to_numpy() for c in ("id", "component", "hub", "n", "slice")}
@@ -133,6 +141,9 @@ def _pairs_across(rows: DataFrame, percent: int) -> DataFrame:
         new = (column["component"][i] != column["component"][j]) & (column["hub"][i] != a) & (column["hub"][i] != b)
         if group["low"][0] != group["high"][0]:
             new &= column["slice"][i] != column["slice"][j]
+        keys = group["keys"].combine_chunks().flatten().to_numpy().reshape(-1, KEYS)
+        at = np.flatnonzero(new)
+        new[at] = keys[i[at], (keys[i[at]] == keys[j[at]]).argmax(axis=1)] == group["key"][0].as_py()
         return {"a": np.maximum(a, b)[new], "b": np.minimum(a, b)[new]}
 
     return map_groups(rows, ["key", "low", "high"], joined, "a long, b long")
@@ -174,7 +185,7 @@ def group_similar(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFra
         .withColumn("other", F.explode(F.sequence(F.lit(0), slices - 1))) \
         .select("key", F.least("slice", "other").alias("low"), F.greatest("slice", "other").alias("high"), "slice",
                 "id", "component", "hub") \
-        .join(points.toDF("id", "n", "point"), "id")
+        .join(chosen.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "point", "keys"), "id")
     more = _verified(_pairs_across(sliced, percent).distinct().checkpoint(), docs, width, percent)
 
     found = components(first.union(more)).withColumnRenamed("id", "class")
