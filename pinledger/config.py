@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 # Floor of the PIN range the request service issues from, and the largest value a
 # PIN may take (a signed 32-bit counter).
 DEFAULT_FLOOR = 1_999_000_000
@@ -35,19 +33,3 @@ STREET_SUFFIXES = {
 
 # Name of the root version; its view is the base table.
 ROOT_VERSION = "DEFAULT"
-
-# Column names of the parcel registry.
-KEY = "objectid"
-PIN = "pin"
-ADDR = "addr_std"
-MAPREG = "mapreg"
-STATUS = "status"
-MATCH_KEYS = (ADDR, MAPREG)
-
-
-@dataclass(frozen=True)
-class NumberingSettings:
-    """Where new PINs start and where they must stop."""
-
-    floor: int = DEFAULT_FLOOR
-    ceiling: int = PIN_CEILING

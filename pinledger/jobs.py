@@ -21,11 +21,12 @@ from pinledger.plans import publish
 from pinledger.plans.commit import OUTCOMES, Ledger, run_batch, stored_outcomes
 from pinledger.plans.dashboard import quality_dashboard as _dashboard
 from pinledger.schemas import PARCEL_COLUMNS, REQUEST_COLUMNS
-from pinledger.session import new_run_dir
+from pinledger.session import new_run_dir, shared_dir
 from pinledger.sources.tables import Registry, scan_parcels as _scan, table_path
 
 
 def _reg(spark: SparkSession, tables_dir: str) -> Registry:
+    shared_dir(spark)  # jobs cut lineage there
     return Registry(spark, tables_dir)
 
 
@@ -261,16 +262,6 @@ def version_changes(spark, tables_dir):
     return ver.version_changes(spark, reg.parcels, reg.versions, _net(reg))
 
 
-def version_reconcile_view(spark, tables_dir, parent: str | None = None, child: str | None = None,
-                           prefer: str = "parent"):
-    """The merged child version with conflict flags, computed without storing it."""
-    reg = _reg(spark, tables_dir)
-    parent = parent or _busiest(reg, 0)
-    child = child or _busiest(reg, 1)
-    merge = ver.reconcile_versions(spark, reg.parcels, reg.versions, _net(reg), parent, child, prefer)
-    return ver.merged_rows(merge)
-
-
 def cross_version_conflicts(spark, tables_dir):
     return ver.cross_version_conflicts(_net(_reg(spark, tables_dir)))
 
@@ -383,26 +374,32 @@ def weekly_reconcile_and_post(spark, tables_dir):
     return publish.weekly_reconcile_and_post(spark, reg.parcels, reg.versions, _net(reg), _run_dir(spark, "weekly"))
 
 
-def assign_pins(spark, tables_dir, batch_id: int = 0):
-    """Serve the requests table as one batch, store every output, and return the stored outcomes."""
+def _ledger(spark: SparkSession, ledger_dir: str | None) -> Ledger:
+    return Ledger(spark, ledger_dir or _run_dir(spark, "ledger"))
+
+
+def assign_pins(spark, tables_dir, batch_id: int = 0, ledger_dir: str | None = None):
+    """Serve the requests table as one batch, store every output, and return the stored outcomes.
+
+    Runs that name the same ``ledger_dir`` continue each other's numbering, and a rerun of a
+    stored ``batch_id`` rewrites it. Without one, a new ledger is started.
+    """
     reg = _reg(spark, tables_dir)
-    ledger = Ledger(spark, _run_dir(spark, "ledger"))
+    ledger = _ledger(spark, ledger_dir)
     run_batch(spark, reg, ledger, reg.requests, batch_id)
     return stored_outcomes(ledger, batch_id)
 
 
-def assign_pins_dry_run(spark, tables_dir, batch_id: int = 0):
+def assign_pins_dry_run(spark, tables_dir, batch_id: int = 0, ledger_dir: str | None = None):
     """Decide the batch and store only its number range; return the outcomes it would have."""
     reg = _reg(spark, tables_dir)
-    ledger = Ledger(spark, _run_dir(spark, "ledger"))
-    return run_batch(spark, reg, ledger, reg.requests, batch_id, dry_run=True).plan.outcomes()
+    return run_batch(spark, reg, _ledger(spark, ledger_dir), reg.requests, batch_id, dry_run=True).plan.outcomes()
 
 
-def commit_assignment_batch(spark, tables_dir, batch_id: int = 0):
-    """Store a batch, replay it as after a stop, and return the stored row count per output."""
+def commit_assignment_batch(spark, tables_dir, batch_id: int = 0, ledger_dir: str | None = None):
+    """Store a batch and return its number range with the stored row count of each output."""
     reg = _reg(spark, tables_dir)
-    ledger = Ledger(spark, _run_dir(spark, "ledger"))
-    run_batch(spark, reg, ledger, reg.requests, batch_id)
+    ledger = _ledger(spark, ledger_dir)
     run_batch(spark, reg, ledger, reg.requests, batch_id)
     outputs = {"outcomes": OUTCOMES, "parcel_adds": sc.PARCEL_ADDS, "parcel_deletes": sc.PARCEL_DELETES,
                "pin_log": sc.PIN_LOG}
@@ -411,7 +408,7 @@ def commit_assignment_batch(spark, tables_dir, batch_id: int = 0):
         part = (ledger.read(name, schema).where(F.col("batch_id") == batch_id)
                 .groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_rows")).withColumn("output", F.lit(name)))
         counts = part if counts is None else counts.unionByName(part)
-    alloc = ledger.allocations().where(F.col("batch_id") == batch_id)
+    alloc = ledger.allocations().where((F.col("batch_id") == batch_id) & ~F.col("dry_run"))
     return alloc.join(counts, "batch_id", "left").select(
         "batch_id", "output", "n_rows", "seed", "first_pin", "last_pin", "n_numbers", "state_id")
 

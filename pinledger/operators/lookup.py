@@ -63,12 +63,6 @@ def read_back_pins(parcels: DataFrame, ids: DataFrame, id_col: str = "objectid")
     return fetch_by_ids(parcels.where(is_active()), ids, id_col).select("objectid", "pin")
 
 
-def assignment_results(parcels: DataFrame, ids: DataFrame, id_col: str = "objectid") -> DataFrame:
-    """Whole rows of the given parcels with the PIN repeated first as ``NEW PIN``."""
-    rows = fetch_by_ids(parcels, ids, id_col)
-    return rows.select(F.col("pin").alias("NEW PIN"), *rows.columns)
-
-
 def unassigned_worklist(parcels: DataFrame) -> DataFrame:
     """Active parcels without a PIN, by objectid; pin and key columns first."""
     rows = parcels.where(is_active() & F.col("pin").isNull())

@@ -9,37 +9,46 @@ anti-joined with those ids plus the changed images.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pinledger.schemas import PARCEL_COLUMNS
+from pinledger.session import shared_dir
 
 IMAGE_COLUMNS = [c for c in PARCEL_COLUMNS if c != "objectid"]
 
 
-def version_lineage(spark: SparkSession, versions: DataFrame) -> DataFrame:
-    """Every version's depth, root-to-version path and root, by a recursive CTE.
+def _ancestries(spark: SparkSession, versions: DataFrame) -> DataFrame:
+    """Per version: ``names`` (itself, then its ancestors upwards) and whether they end at a root.
 
-    The recursion walks one parent step per iteration over the (small) versions
-    table, with no depth limit beyond Spark's recursion guard.
+    Each round joins a version's ancestry with that of the version where it stopped, which
+    doubles its length: a chain of n versions takes log2(n) rounds.
     """
-    return spark.sql(
-        """
-        WITH RECURSIVE walk(named_version, ancestor, depth, path) AS (
-            SELECT named_version, parent_version, 0, named_version FROM {versions}
-            UNION ALL
-            SELECT w.named_version, p.parent_version, w.depth + 1,
-                   concat(p.named_version, '/', w.path)
-            FROM walk w JOIN {versions} p ON w.ancestor = p.named_version
-        )
-        SELECT named_version, CAST(depth AS INT) AS depth, path,
-               substring_index(path, '/', 1) AS root
-        FROM walk WHERE ancestor IS NULL
-        """,
-        versions=versions.select("named_version", "parent_version"),
-    )
+    shared_dir(spark)
+    root = F.col("parent_version").isNull()
+    known = versions.select("named_version", F.array("named_version").alias("names"),
+                            F.col("parent_version").alias("next"), root.alias("rooted"))
+    before = None
+    while True:
+        known = known.checkpoint()
+        unfinished = known.where(F.col("next").isNotNull()).agg(F.count_distinct("named_version")).first()[0]
+        if unfinished == 0:
+            return known
+        if unfinished == before:
+            raise ValueError("some versions are their own ancestors")
+        before = unfinished
+        further = known.select(F.col("named_version").alias("next"), F.col("names").alias("more"),
+                               F.col("next").alias("then"), F.col("rooted").alias("ends"))
+        known = known.join(further, "next", "left").select(
+            "named_version", F.when(F.col("more").isNull(), F.col("names")).otherwise(F.concat("names", "more")).alias("names"),
+            F.col("then").alias("next"), F.coalesce("ends", "rooted").alias("rooted"))
+
+
+def version_lineage(spark: SparkSession, versions: DataFrame) -> DataFrame:
+    """Every version's depth, root-to-version path and root; versions that reach no root are left out."""
+    return _ancestries(spark, versions).where("rooted").select(
+        "named_version", (F.size("names") - 1).cast("int").alias("depth"),
+        F.array_join(F.reverse("names"), "/").alias("path"), F.element_at("names", -1).alias("root"))
 
 
 def ancestor_pairs(spark: SparkSession, versions: DataFrame) -> DataFrame:
@@ -47,19 +56,9 @@ def ancestor_pairs(spark: SparkSession, versions: DataFrame) -> DataFrame:
 
     The root's own change rows are never applied: its view is the base table.
     """
-    return spark.sql(
-        """
-        WITH RECURSIVE up(named_version, ancestor, parent, distance) AS (
-            SELECT named_version, named_version, parent_version, 0 FROM {versions}
-            UNION ALL
-            SELECT u.named_version, p.named_version, p.parent_version, u.distance + 1
-            FROM up u JOIN {versions} p ON u.parent = p.named_version
-        )
-        SELECT named_version, ancestor, CAST(distance AS INT) AS distance
-        FROM up WHERE parent IS NOT NULL
-        """,
-        versions=versions.select("named_version", "parent_version"),
-    )
+    below_root = F.slice("names", F.lit(1), F.size("names") - F.col("rooted").cast("int"))
+    return _ancestries(spark, versions).select("named_version", F.posexplode(below_root).alias("distance", "ancestor")) \
+        .select("named_version", "ancestor", "distance").distinct()
 
 
 def net_version_deltas(adds: DataFrame, deletes: DataFrame) -> DataFrame:
@@ -131,16 +130,6 @@ def busiest_versions(adds: DataFrame) -> DataFrame:
             .orderBy(F.col("n").desc(), F.col("named_version").asc()))
 
 
-def rows_equal(left: str, right: str, columns=PARCEL_COLUMNS) -> F.Column:
-    """Null-safe equality of two row images over ``columns`` (lists and structs by value)."""
-    return reduce(lambda a, b: a & b,
-                  [F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in columns])
-
-
-def _image(df: DataFrame, alias: str) -> DataFrame:
-    return df.select(F.col("objectid").alias("_oid"), F.struct(*PARCEL_COLUMNS).alias(alias))
-
-
 def version_changes(spark: SparkSession, parcels: DataFrame, versions: DataFrame,
                     net: DataFrame) -> DataFrame:
     """Every non-root version's edits against its parent view, as added and deleted images.
@@ -179,30 +168,14 @@ def version_changes(spark: SparkSession, parcels: DataFrame, versions: DataFrame
     return adds.unionByName(dels)
 
 
-def reconcile(ancestor: DataFrame, parent: DataFrame, child: DataFrame, prefer: str = "parent") -> DataFrame:
-    """Three-way merge of two views against their common ancestor, paired by objectid.
-
-    A missing row is a value too. If the child kept the ancestor's row, the
-    parent's wins; if the parent kept it, the child's wins; equal changes agree;
-    anything else is a conflict resolved toward ``prefer``. Returns one row per
-    objectid with the merged image (NULL when it resolves to no row) and a flag.
-    """
-    a = ancestor.select(F.col("objectid").alias("oid"), F.struct(*PARCEL_COLUMNS).alias("a"))
-    p = parent.select(F.col("objectid").alias("oid"), F.struct(*PARCEL_COLUMNS).alias("p"))
-    c = child.select(F.col("objectid").alias("oid"), F.struct(*PARCEL_COLUMNS).alias("c"))
-    j = a.join(p, "oid", "full").join(c, "oid", "full")
-    return j.select(F.col("oid").alias("objectid"),
-                    *reconcile_columns(F.col("a"), F.col("p"), F.col("c"), prefer))
-
-
 def reconcile_versions(spark: SparkSession, parcels: DataFrame, versions: DataFrame, net: DataFrame,
                        parent: str, child: str, prefer: str = "parent") -> DataFrame:
-    """``reconcile`` of two named versions against the root view, touching only changed parcels.
+    """Three-way merge of two named versions against the root view, for parcels that either changed.
 
-    Both views equal the base table except where their effective changes touch
-    it, and there the merge is trivially the base row. So only the touched ids go
-    through the three-way merge; every other parcel passes through from the base
-    table (anti-joined with the touched ids), with no full outer join of views.
+    A missing row is a value too. If the child kept the root's row, the parent's wins; if
+    the parent kept it, the child's wins; equal changes agree; anything else is a conflict
+    resolved toward ``prefer``. Returns objectid, the merged image (NULL for no row) and the
+    conflict flag. All other parcels are as in the base table.
     """
     def side(version: str, alias: str) -> DataFrame:
         eff = effective_changes(spark, versions, net, only=version)
@@ -215,11 +188,7 @@ def reconcile_versions(spark: SparkSession, parcels: DataFrame, versions: DataFr
     j = (touched.join(base, "oid", "left").join(p, "oid", "left").join(c, "oid", "left"))
     pv = F.when(F.col("p_has"), F.col("p")).otherwise(F.col("a"))
     cv = F.when(F.col("c_has"), F.col("c")).otherwise(F.col("a"))
-    merged_touched = reconcile_columns(F.col("a"), pv, cv, prefer)
-    changed = j.select(F.col("oid").alias("objectid"), *merged_touched)
-    untouched = (parcels.join(touched.withColumnRenamed("oid", "objectid"), "objectid", "left_anti")
-                 .select("objectid", F.struct(*PARCEL_COLUMNS).alias("merged"), F.lit(False).alias("conflict")))
-    return untouched.unionByName(changed)
+    return j.select(F.col("oid").alias("objectid"), *reconcile_columns(F.col("a"), pv, cv, prefer))
 
 
 def reconcile_columns(a: F.Column, p: F.Column, c: F.Column, prefer: str) -> list[F.Column]:
@@ -231,10 +200,11 @@ def reconcile_columns(a: F.Column, p: F.Column, c: F.Column, prefer: str) -> lis
     return [chosen.alias("merged"), (~ca & ~pa & ~pc).alias("conflict")]
 
 
-def merged_rows(merge: DataFrame) -> DataFrame:
-    """The rows of a reconcile result that exist, as parcels columns plus the conflict flag."""
-    return (merge.where(F.col("merged").isNotNull())
-            .select(*[F.col("merged")[c].alias(c) for c in PARCEL_COLUMNS], "conflict"))
+def merged_rows(parcels: DataFrame, merge: DataFrame) -> DataFrame:
+    """All rows of a merged version, as parcels columns plus the conflict flag."""
+    merged = merge.where(F.col("merged").isNotNull()).select("merged.*", "conflict").select(*PARCEL_COLUMNS, "conflict")
+    return parcels.join(merge.select("objectid"), "objectid", "left_anti") \
+        .select(*PARCEL_COLUMNS, F.lit(False).alias("conflict")).unionByName(merged)
 
 
 def cross_version_conflicts(net: DataFrame) -> DataFrame:

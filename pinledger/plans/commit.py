@@ -1,23 +1,24 @@
 """Persisting assignment batches so that a stopped batch can be replayed safely.
 
-A ledger folder holds, per output, one partition per ``batch_id``:
+A ledger folder holds, per output, one partition per commit number and ``batch_id``:
 
-- ``allocations``: the batch's number range and edit state, written first;
+- ``allocations``: the batch's commit number, number range and edit state, written first;
 - ``outcomes``: every request's verdict;
 - ``parcel_adds`` / ``parcel_deletes``: each version's changed parcels as a new
   image and the old image's id, at an edit state above every stored one;
 - ``pin_log``: one row per parcel that keeps its new PIN.
 
-Each write replaces only its own ``batch_id`` partition (dynamic partition
-overwrite). A batch reads the registry plus the ledger's *earlier* batches, and a
-replay reuses its stored number range, so rerunning a stopped batch rewrites the
-same rows and takes no new numbers. A dry run stores only the number range, so
-later runs continue above it.
+Commit numbers count up as ranges are first stored, whatever the batches' ids. A batch
+reads the registry plus all *earlier commits*, and its numbers start above every stored
+range. A replay reuses its stored commit and range, so rerunning a stopped batch rewrites
+the same partitions and takes no new numbers. A dry run stores only a range, under a
+commit of its own that no batch replays. One writer at a time may use a ledger.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ from pinledger.sources.storage import read_or_empty
 from pinledger.sources.tables import Registry
 
 ALLOCATIONS = T.StructType([
-    T.StructField("batch_id", T.LongType()),
+    T.StructField("part", T.LongType()),  # number within a batch that is served in several parts
     T.StructField("seed", T.LongType()),
     T.StructField("first_pin", T.LongType()),
     T.StructField("last_pin", T.LongType()),
@@ -50,8 +51,7 @@ OUTCOMES = T.StructType([
 ])
 
 
-def _with_batch(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
+PARTITIONS = T.StructType([T.StructField("commit_no", T.LongType()), T.StructField("batch_id", T.LongType())])
 
 
 class Ledger:
@@ -65,21 +65,23 @@ class Ledger:
         return f"{self.root}/{name}"
 
     def read(self, name: str, schema: T.StructType, before: int | None = None) -> DataFrame:
-        df = read_or_empty(self.spark, self.path(name), _with_batch(schema))
-        if before is not None:
-            df = df.where(F.col("batch_id") < F.lit(before))
-        return df
+        """An output's rows with their ``batch_id``, of all commits or those before one."""
+        return self._stored(name, schema, before).drop("commit_no")
 
-    def allocations(self, before: int | None = None) -> DataFrame:
-        return self.read("allocations", T.StructType(ALLOCATIONS.fields[1:]), before)
+    def allocations(self) -> DataFrame:
+        return self._stored("allocations", ALLOCATIONS)
 
-    def write(self, name: str, df: DataFrame, batch_id: int) -> None:
-        (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    def _stored(self, name: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+        df = read_or_empty(self.spark, self.path(name), T.StructType([*schema.fields, *PARTITIONS.fields]))
+        return df if before is None else df.where(F.col("commit_no") < before)
+
+    def write(self, name: str, df: DataFrame, commit_no: int, batch_id: int) -> None:
+        (df.withColumn("commit_no", F.lit(commit_no).cast("bigint")).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(self.path(name)))
+         .partitionBy(*PARTITIONS.names).parquet(self.path(name)))
 
     def registry_state(self, reg: Registry, before: int, ancestors: DataFrame | None = None) -> RegistryState:
-        """The registry as batches before ``before`` left it: input tables plus their stored changes."""
+        """The registry as the commits before ``before`` left it: input tables plus their stored changes."""
         adds = reg.parcel_adds.unionByName(self.read("parcel_adds", schemas.PARCEL_ADDS, before).drop("batch_id"))
         dels = reg.parcel_deletes.unionByName(
             self.read("parcel_deletes", schemas.PARCEL_DELETES, before).drop("batch_id"))
@@ -87,20 +89,28 @@ class Ledger:
         return RegistryState(reg.parcels, reg.versions, adds, dels, log, pairs=ancestors)
 
 
-def next_seed(ledger: Ledger, parcels: DataFrame, batch_id: int, floor: int) -> tuple[int, bool, int | None]:
-    """(seed, replay?, stored state id) for ``batch_id``.
+class Place(NamedTuple):
+    """Where a batch stands in the ledger; ``state_id`` is set if it was stored before."""
+
+    commit_no: int
+    seed: int
+    state_id: int | None
+
 
-    A stored range for this batch is reused; otherwise numbering continues after
-    the greatest stored number of earlier batches, or after the registry's
-    high-water mark when none is stored.
+def find_place(ledger: Ledger, parcels: DataFrame, batch_id: int, part: int, floor: int, dry_run: bool) -> Place:
+    """The stored place of this batch, or a new one after every commit and above every stored number.
+
+    The first commit continues after the registry's high-water mark. Dry runs are never replayed.
     """
-    own = ledger.allocations().where(F.col("batch_id") == batch_id).select("seed", "state_id").first()
-    if own is not None:
-        return int(own["seed"]), True, int(own["state_id"])
-    top = ledger.allocations(before=batch_id).agg(F.max("last_pin")).first()[0]
-    if top is not None:
-        return max(int(top), floor), False, None
-    return seed_from_parcels(parcels, floor), False, None
+    stored = ledger.allocations()
+    own = stored.where((F.col("batch_id") == batch_id) & (F.col("part") == part) & ~F.col("dry_run"))
+    found = None if dry_run else own.select("commit_no", "seed", "state_id").first()
+    if found is not None:
+        return Place(*found)
+    commit_no, last_pin = stored.agg(F.max("commit_no"), F.max("last_pin")).first()
+    if commit_no is None:
+        return Place(1, seed_from_parcels(parcels, floor), None)
+    return Place(commit_no + 1, max(last_pin, floor), None)
 
 
 def next_state_id(state: RegistryState) -> int:
@@ -112,29 +122,33 @@ def next_state_id(state: RegistryState) -> int:
 
 @dataclass
 class PreparedBatch:
-    """A decided batch with the numbering and edit state it will be stored under."""
+    """A decided batch with the commit, numbering and edit state it will be stored under."""
 
     batch_id: int
+    part: int
+    commit_no: int
     plan: AssignmentPlan
     state: RegistryState
     state_id: int
     replayed: bool
+    dry_run: bool
 
 
 def prepare_batch(reg: Registry, ledger: Ledger, requests: DataFrame, batch_id: int,
                   floor: int = DEFAULT_FLOOR, ceiling: int = PIN_CEILING,
-                  order_col: str = "requested_at", ancestors: DataFrame | None = None) -> PreparedBatch:
-    """Decide one batch against the registry and the ledger's earlier batches; writes nothing.
+                  order_col: str = "requested_at", ancestors: DataFrame | None = None,
+                  part: int = 0, dry_run: bool = False) -> PreparedBatch:
+    """Decide one batch against the registry and the ledger's earlier commits; writes nothing.
 
     ``ancestors`` may pass the version ancestor pairs already computed for an
     unchanged versions table (as a stream does for every micro-batch).
     """
-    state = ledger.registry_state(reg, before=batch_id, ancestors=ancestors)
-    seed, replayed, state_id = next_seed(ledger, reg.parcels, batch_id, floor)
-    plan = plan_batch(state, requests, seed=seed, floor=floor, ceiling=ceiling, order_col=order_col)
-    if state_id is None:
-        state_id = next_state_id(state)
-    return PreparedBatch(batch_id, plan, state, state_id, replayed)
+    place = find_place(ledger, reg.parcels, batch_id, part, floor, dry_run)
+    state = ledger.registry_state(reg, before=place.commit_no, ancestors=ancestors)
+    plan = plan_batch(state, requests, seed=place.seed, floor=floor, ceiling=ceiling, order_col=order_col)
+    replayed = place.state_id is not None
+    return PreparedBatch(batch_id, part, place.commit_no, plan, state,
+                         place.state_id if replayed else next_state_id(state), replayed, dry_run)
 
 
 class LogKeyViolation(RuntimeError):
@@ -160,39 +174,38 @@ def guard_log_keys(plan: AssignmentPlan, pin_log: DataFrame) -> None:
         raise LogKeyViolation(f"a kept PIN is {found['reason']}; the batch was not stored")
 
 
-def store_batch(spark: SparkSession, ledger: Ledger, batch: PreparedBatch, dry_run: bool = False) -> None:
+def store_batch(spark: SparkSession, ledger: Ledger, batch: PreparedBatch) -> None:
     """Write the number range first, then (unless a dry run) outcomes, version changes and log rows.
 
     The log-key check runs before anything is written.
     """
-    plan, batch_id = batch.plan, batch.batch_id
-    if not dry_run:
+    plan, place = batch.plan, (batch.commit_no, batch.batch_id)
+    if not batch.dry_run:
         plan.materialize()
         guard_log_keys(plan, batch.state.pin_log)
     first = plan.seed + 1 if plan.n_numbers else None
     last = plan.last_pin if plan.n_numbers else plan.seed
     alloc = spark.createDataFrame(
-        [(plan.seed, first, last, plan.n_numbers, batch.state_id, dry_run)],
-        T.StructType(ALLOCATIONS.fields[1:]))
-    ledger.write("allocations", alloc, batch_id)
-    if dry_run:
+        [(batch.part, plan.seed, first, last, plan.n_numbers, batch.state_id, batch.dry_run)], ALLOCATIONS)
+    ledger.write("allocations", alloc, *place)
+    if batch.dry_run:
         return
-    ledger.write("outcomes", plan.outcomes(), batch_id)
+    ledger.write("outcomes", plan.outcomes(), *place)
     images = changed_images(plan, batch.state)
     edits = (images.withColumn("state_id", F.lit(batch.state_id).cast("bigint"))
              .withColumn("edited_at", F.col("requested_at"))
              .checkpoint(eager=True))
-    ledger.write("parcel_adds", edits.select(*schemas.PARCEL_ADDS.names), batch_id)
-    ledger.write("parcel_deletes", edits.select(*schemas.PARCEL_DELETES.names), batch_id)
-    ledger.write("pin_log", audit_rows(plan).select(*schemas.PIN_LOG.names), batch_id)
+    ledger.write("parcel_adds", edits.select(*schemas.PARCEL_ADDS.names), *place)
+    ledger.write("parcel_deletes", edits.select(*schemas.PARCEL_DELETES.names), *place)
+    ledger.write("pin_log", audit_rows(plan).select(*schemas.PIN_LOG.names), *place)
 
 
 def run_batch(spark: SparkSession, reg: Registry, ledger: Ledger, requests: DataFrame, batch_id: int,
               dry_run: bool = False, floor: int = DEFAULT_FLOOR, ceiling: int = PIN_CEILING,
               order_col: str = "requested_at") -> PreparedBatch:
-    """Plan one batch against the registry and the ledger's earlier batches, then store it."""
-    batch = prepare_batch(reg, ledger, requests, batch_id, floor, ceiling, order_col)
-    store_batch(spark, ledger, batch, dry_run)
+    """Plan one batch against the registry and the ledger's earlier commits, then store it."""
+    batch = prepare_batch(reg, ledger, requests, batch_id, floor, ceiling, order_col, dry_run=dry_run)
+    store_batch(spark, ledger, batch)
     return batch
 
 

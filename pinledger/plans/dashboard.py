@@ -2,8 +2,7 @@
 
 Each version's view differs from the base table only where its effective changes
 touch it. So the base reports are aggregated once; every version inherits them
-from the root (a join of the report rows with the version list, which is small
-and broadcast after a size check); and only the PINs and address groups a
+from the root; and only the PINs and address groups a
 version touches are recounted, from the base counts plus the +1/-1 contributions
 of its changed rows.
 """
@@ -20,9 +19,6 @@ from pinledger.operators.versions import effective_changes, version_lineage
 
 REPORT_COLUMNS = ["named_version", "report", "pin", "addr_std", "mapreg", "n"]
 
-# Version metadata is a few dozen names; the dashboard refuses far longer lists.
-MAX_VERSIONS = 10_000
-
 
 def base_pin_counts(parcels: DataFrame) -> DataFrame:
     return (parcels.where(is_active() & F.col("pin").isNotNull())
@@ -56,19 +52,13 @@ def dashboard_from_parts(lineage: DataFrame, pin_counts: DataFrame, missing_coun
     """Assemble every version's duplicate and missing reports from base counts and contributions.
 
     The base reports are the root version's; ``lineage`` (named_version, root)
-    hands them down to every version whose root it is. The version names are a
-    short list of metadata (checked against ``MAX_VERSIONS``), so each base row is
-    repeated once per version by a generator, with no join.
+    hands them down to every version whose root it is: each base row is repeated
+    once per version by a generator, with no join.
     """
-    names = sorted(r[0] for r in lineage.where(F.col("root") == ROOT_VERSION).select("named_version")
-                   .limit(MAX_VERSIONS + 1).collect())
-    if len(names) > MAX_VERSIONS:
-        raise ValueError(f"more than {MAX_VERSIONS} versions; the dashboard expects a short version list")
+    names = lineage.where(F.col("root") == ROOT_VERSION).agg(F.collect_set("named_version"))
 
     def inherit(rows: DataFrame) -> DataFrame:
-        if not names:
-            return rows.withColumn("named_version", F.lit(None).cast("string")).limit(0)
-        return rows.withColumn("named_version", F.explode(F.array(*[F.lit(n) for n in names])))
+        return rows.withColumn("named_version", F.explode(names.scalar()))
 
     pin_delta = (contrib.where(F.col("kind") == "pin").groupBy("named_version", "pin")
                  .agg(F.sum("sign").alias("delta")))

@@ -47,7 +47,6 @@ PIN_LOG = T.StructType([
     T.StructField("parcel_objectid", T.LongType()),
     T.StructField("request_date", T.TimestampType()),
 ])
-PIN_LOG_COLUMNS = [f.name for f in PIN_LOG.fields]
 
 VERSIONS = T.StructType([
     T.StructField("named_version", T.StringType()),
@@ -80,13 +79,6 @@ PIN_OVERRIDES = T.StructType([
     T.StructField("reason", T.StringType()),
 ])
 
-ALLOCATIONS = T.StructType([
-    T.StructField("batch_id", T.StringType()),
-    T.StructField("first_pin", T.LongType()),
-    T.StructField("last_pin", T.LongType()),
-    T.StructField("n_numbers", T.LongType()),
-])
-
 TABLES = {
     "parcels": PARCELS,
     "requests": REQUESTS,

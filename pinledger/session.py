@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -25,36 +26,36 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str | None = None, app_name: str = "pinledger",
-                  extra: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the recommended settings."""
+                  extra: dict[str, str] | None = None, shared_folder: str | None = None) -> SparkSession:
+    """Create (or reuse) a session with the recommended settings.
+
+    ``shared_folder`` is a folder that the driver and all executors reach. On a cluster it
+    must be named here or in ``spark.checkpoint.dir``.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
+    shared = {"spark.checkpoint.dir": shared_folder} if shared_folder else {}
+    for key, value in {**RECOMMENDED_CONF, **shared, **(extra or {})}.items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    session = builder.getOrCreate()
+    shared_dir(session)
+    return session
 
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
 
-    Jobs cut lineage and keep their tables under it. When the session names none
-    (a local run or a test), a private folder is created and registered, so the
-    same code path works in both places.
+    Jobs cut lineage and keep their tables under it. Only a session that runs in one
+    local process may leave it unset; it gets a private folder.
     """
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if conf_dir:
-        if current is None:
-            sc.setCheckpointDir(conf_dir)
-        return conf_dir.rstrip("/")
-    if current is not None:
-        return current.rstrip("/")
-    local = tempfile.mkdtemp(prefix="pinledger-")
-    sc.setCheckpointDir(local)
-    spark.conf.set("spark.checkpoint.dir", local)
-    return local
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if sc.getCheckpointDir() is None:
+        if not named and not re.fullmatch(r"local(\[.*])?", sc.master):
+            raise ValueError("name a folder that all nodes share in spark.checkpoint.dir")
+        sc.setCheckpointDir(named or tempfile.mkdtemp(prefix="pinledger-"))
+    return (named or sc.getCheckpointDir()).rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:

@@ -7,7 +7,7 @@ the counter continues from the ledger's stored ranges. A repeat of a rejected
 request is served again with fresh numbers, and a version sees the new PINs of
 its ancestors' earlier requests: when a micro-batch holds a request for which
 one-at-a-time service would differ from the batch decision, the requests before
-it are stored as one sub-batch and the rest are served as the next, so the
+it are stored as one part of the batch and the rest are served as the next, so the
 stored result equals serving the requests one at a time.
 Redelivered rows are dropped by streaming deduplication on request_id, whose
 state survives restarts in the checkpoint.
@@ -26,10 +26,6 @@ from pinledger.plans.commit import Ledger, prepare_batch, store_batch, stored_ou
 from pinledger.sources.tables import Registry
 from pinledger.streaming.intake import request_stream
 
-# Sub-batches of one micro-batch get ids epoch * SUB_BATCHES + k, so they sort after
-# every earlier micro-batch and before every later one.
-SUB_BATCHES = 1 << 20
-
 
 def first_sequential_break(plan: AssignmentPlan, pairs: DataFrame):
     """The earliest request whose batch verdict could differ from one-at-a-time service, or None.
@@ -59,11 +55,10 @@ def serve_micro_batch(spark: SparkSession, reg: Registry, ledger: Ledger, batch:
     """Serve one micro-batch of distinct, not yet served requests, in arrival order."""
     pending = batch.checkpoint(eager=True)
     ancestors = ancestor_pairs(spark, reg.versions).checkpoint(eager=True)
-    sub = 0
+    part = 0
     while not pending.isEmpty():
-        batch_id = epoch_id * SUB_BATCHES + sub
-        prepared = prepare_batch(reg, ledger, pending, batch_id, floor=floor, order_col="received_at",
-                                 ancestors=ancestors)
+        prepared = prepare_batch(reg, ledger, pending, epoch_id, floor=floor, order_col="received_at",
+                                 ancestors=ancestors, part=part)
         cut = first_sequential_break(prepared.plan, ancestors)
         if cut is None:
             store_batch(spark, ledger, prepared)
@@ -73,7 +68,7 @@ def serve_micro_batch(spark: SparkSession, reg: Registry, ledger: Ledger, batch:
         ts, rid = F.lit(cut["served_at"]).cast("timestamp"), F.lit(cut["request_id"]).cast("bigint")
         later = (F.col("received_at") > ts) | ((F.col("received_at") == ts) & (F.col("request_id") >= rid))
         pending = pending.where(later).checkpoint(eager=True)
-        sub += 1
+        part += 1
 
 
 def start_assignment_stream(spark: SparkSession, reg: Registry, landing_dir: str, ledger_root: str,

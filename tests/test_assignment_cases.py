@@ -2,13 +2,12 @@
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from pinledger import schemas
+from pinledger import jobs, schemas
 from pinledger.operators.numbering import CeilingExceeded, seed_from_parcels
 from pinledger.plans.assign import plan_batch
 from pinledger.operators.versions import cross_version_conflicts, net_version_deltas
-from pinledger.plans.commit import Ledger, run_batch, stored_outcomes
+from pinledger.plans.commit import ALLOCATIONS, Ledger, run_batch, stored_outcomes
 from pinledger.session import new_run_dir
 from pinledger.sources.tables import Registry
 from tests.helpers import rows_of
@@ -21,12 +20,11 @@ def serve(spark, requests, floor=0, seed_batches=(), pin_log=(), dry_run=False):
     folder = write_registry(spark, requests=requests, pin_log=pin_log)
     reg = Registry(spark, folder)
     ledger = Ledger(spark, new_run_dir(spark, "ledger"))
-    for batch_id, seed in seed_batches:
+    for commit_no, (batch_id, seed) in enumerate(seed_batches, 1):
         # A stored range ending at ``seed`` makes the next batch continue above it.
         stored = spark.createDataFrame(
-            [(seed - 1, seed, seed, 1, 1, True)],
-            "seed long, first_pin long, last_pin long, n_numbers long, state_id long, dry_run boolean")
-        ledger.write("allocations", stored, batch_id)
+            [(0, seed - 1, seed, seed, 1, 1, True)], ALLOCATIONS)
+        ledger.write("allocations", stored, commit_no, batch_id)
     batch = run_batch(spark, reg, ledger, reg.requests, 10, floor=floor, dry_run=dry_run)
     return reg, ledger, batch
 
@@ -159,7 +157,7 @@ def test_log_key_guard_refuses_a_pin_logged_meanwhile(spark):
 
 
 def test_batch_stopped_after_its_number_range_replays_to_the_same_result(spark):
-    from pinledger.plans.commit import ALLOCATIONS, prepare_batch
+    from pinledger.plans.commit import prepare_batch
     reqs = [request(1, *ELM), request(2, "", "M2"), request(3, *ELM)]
     folder = write_registry(spark, requests=reqs)
     reg = Registry(spark, folder)
@@ -171,9 +169,8 @@ def test_batch_stopped_after_its_number_range_replays_to_the_same_result(spark):
     # The stop: only the number range and the outcomes were written.
     plan = batch.plan
     stopped.write("allocations", spark.createDataFrame(
-        [(plan.seed, plan.seed + 1, plan.last_pin, plan.n_numbers, batch.state_id, False)],
-        T.StructType(ALLOCATIONS.fields[1:])), 5)
-    stopped.write("outcomes", plan.outcomes(), 5)
+        [(0, plan.seed, plan.seed + 1, plan.last_pin, plan.n_numbers, batch.state_id, False)], ALLOCATIONS), 1, 5)
+    stopped.write("outcomes", plan.outcomes(), 1, 5)
     replay = run_batch(spark, reg, stopped, reg.requests, 5, floor=0)
     assert replay.replayed
 
@@ -183,3 +180,30 @@ def test_batch_stopped_after_its_number_range_replays_to_the_same_result(spark):
                 sorted(rows_of(stored_outcomes(ledger))),
                 sorted(rows_of(ledger.allocations())))
     assert stored(stopped) == stored(clean)
+
+
+def test_a_late_batch_with_a_smaller_id_takes_fresh_numbers(spark):
+    reg, ledger, _ = serve(spark, [request(1, *ELM)])
+    late = run_batch(spark, reg, ledger, spark.createDataFrame([request(2, "", "M2")], schemas.REQUESTS), 3, floor=0)
+    assert outcomes(late) == {2: ("assigned", 2, 113, 114)}
+    pins = [r["pin_assigned"] for r in ledger.read("pin_log", schemas.PIN_LOG).collect()]
+    assert sorted(pins) == [111, 112, 113, 114]
+
+
+def test_a_real_run_after_a_dry_run_of_the_same_batch_takes_fresh_numbers(spark):
+    reg, ledger, _ = serve(spark, [request(1, *ELM)], dry_run=True)
+    real = run_batch(spark, reg, ledger, reg.requests, 10, floor=0)
+    assert not real.replayed and outcomes(real) == {1: ("assigned", 2, 113, 114)}
+    again = run_batch(spark, reg, ledger, reg.requests, 10, floor=0)
+    assert again.replayed and outcomes(again) == outcomes(real)
+
+
+def test_jobs_that_share_a_ledger_continue_its_numbering(spark):
+    folder, ledger = write_registry(spark, requests=[request(1, *ELM)]), new_run_dir(spark, "ledger")
+    first = jobs.commit_assignment_batch(spark, folder, 1, ledger).collect()
+    assert {r["output"]: r["n_rows"] for r in first} == {"outcomes": 1, "parcel_adds": 2, "parcel_deletes": 2, "pin_log": 2}
+    top = first[0]["last_pin"]
+    dry = jobs.assign_pins_dry_run(spark, write_registry(spark, requests=[request(2, "", "M2")]), 2, ledger).first()
+    assert (dry["first_pin"], dry["last_pin"]) == (top + 1, top + 2)
+    real = jobs.assign_pins(spark, write_registry(spark, requests=[request(2, "", "M2")]), 2, ledger).first()
+    assert (real["first_pin"], real["last_pin"]) == (top + 3, top + 4)

@@ -14,10 +14,11 @@ from pinledger.operators import numbering, reports
 from pinledger.operators.requests import prepared_requests
 from pinledger.operators.skew import salted_join
 from pinledger.operators.suggest import address_variant_suggestions
-from pinledger.plans.publish import LoadRejected, load_parcels
+from pinledger.plans.publish import LoadRejected, current_parcels, load_parcels
 from pinledger.session import new_run_dir
 from pinledger.sources.tables import Registry
 from tests.helpers import rows_of, same_rows
+from tests.registry_builder import write_registry
 
 
 def test_numbering_does_not_depend_on_partitioning(spark, small_dir):
@@ -154,3 +155,16 @@ def test_assignment_is_the_same_when_hot_keys_are_salted(spark, odd_dir):
 
     # A threshold of a few rows salts every repeated key, blank ones included.
     assert outcomes(3) == outcomes(2_000_000)
+
+
+def test_missing_pins_shows_blank_and_null_addresses_as_two_groups(spark):
+    parcels = Registry(spark, write_registry(spark)).parcels
+    assert rows_of(reports.missing_pins(parcels)) == [
+        ("1 ELM AVE", "M1", 2), ("", "M2", 1), ("1 ELM AVENUE", "M1", 1), ("", "M2", 1)]
+
+
+def test_a_new_load_becomes_the_current_snapshot(spark, small_dir):
+    target, first = new_run_dir(spark, "loaded"), write_registry(spark)
+    assert load_parcels(spark, f"{first}/parcels.parquet", target).count() == 11
+    again = load_parcels(spark, f"{small_dir}/parcels.parquet", target)
+    assert again.count() == current_parcels(spark, target).count() > 11

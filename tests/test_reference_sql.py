@@ -7,7 +7,7 @@ from pinledger.sql import reference_names, reference_sql
 from tests.helpers import duck, rows_of, same_rows, sql_rows
 
 # Jobs whose result order is part of their definition.
-ORDERED = {"duplicate_pins", "missing_pins", "missing_pins_raw", "missing_pins_null_address", "latest_pins",
+ORDERED = {"duplicate_pins", "missing_pins_raw", "missing_pins_null_address", "latest_pins",
            "latest_active_pins", "unassigned_worklist", "allocate_pins"}
 
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pinledger.operators import versions as ver
-from pinledger.plans.publish import PostRefused, post_version, weekly_reconcile_and_post
+from pinledger.plans.publish import PostRefused, apply_posts, post_version, weekly_reconcile_and_post
 from pinledger.schemas import PARCEL_COLUMNS
 from pinledger.session import new_run_dir
 from pinledger.sources.tables import Registry
@@ -48,39 +48,66 @@ def test_post_refuses_while_conflicts_remain(spark):
         post_version(spark, reg.parcels, reg.versions, net, "editor_a", new_run_dir(spark, "post"))
 
 
-def test_post_applies_own_changes_to_parent(spark):
+def test_post_moves_changes_to_parent(spark):
     reg = registry_with_edits(spark, [edit("editor_a", 8, 1, 600), edit("editor_b", 9, 2, 700)])
     net = ver.net_version_deltas(reg.parcel_adds, reg.parcel_deletes)
-    posted = post_version(spark, reg.parcels, reg.versions, net, "editor_a", new_run_dir(spark, "post"))
+    run = new_run_dir(spark, "post")
+    posted = post_version(spark, reg.parcels, reg.versions, net, "editor_a", run)
     pins = {r["objectid"]: r["pin"] for r in posted.collect()}
     assert pins[8] == 600 and pins[9] == 100
+    changes = ver.version_changes(spark, *after(reg, net, run)).where("change = 'add'").collect()
+    assert sorted((r["named_version"], r["objectid"], r["pin"]) for r in changes) == [("QAQC", 8, 600), ("editor_b", 9, 700)]
+
+
+def after(reg, net, run):
+    parcels, net = apply_posts(reg.parcels, reg.versions, net, run)
+    return parcels, reg.versions, net
 
 
 def test_reconcile_takes_the_side_that_changed(spark):
     reg = registry_with_edits(spark, [edit("editor_a", 8, 1, 600), edit("editor_b", 9, 2, 700),
                                       edit("editor_a", 10, 3, 800), edit("editor_b", 10, 4, 900)])
     net = ver.net_version_deltas(reg.parcel_adds, reg.parcel_deletes)
-    a = ver.version_view(spark, reg.parcels, reg.versions, net, "editor_a")
-    b = ver.version_view(spark, reg.parcels, reg.versions, net, "editor_b")
-    merged = {r["objectid"]: (r["pin"], r["conflict"]) for r in ver.merged_rows(ver.reconcile(reg.parcels, a, b)).collect()}
-    assert merged[8] == (600, False) and merged[9] == (700, False) and merged[10] == (800, True)
-
-
-def test_weekly_posts_only_clean_unshared_editor_versions(spark):
-    versions = VERSIONS + [("editor_c", "QAQC", "editor.c", T0, None)]
-    folder = write_registry(spark, versions=versions,
-                            adds=[edit("editor_a", 8, 1, 600)[0], edit("editor_b", 9, 2, 700)[0],
-                                  edit("editor_c", 9, 3, 701)[0]],
-                            deletes=[edit("editor_a", 8, 1, 600)[1], edit("editor_b", 9, 2, 700)[1],
-                                     edit("editor_c", 9, 3, 701)[1]])
-    reg = Registry(spark, folder)
+    for prefer, pin in (("parent", 800), ("child", 900)):
+        merge = ver.reconcile_versions(spark, reg.parcels, reg.versions, net, "editor_a", "editor_b", prefer)
+        merged = {r["objectid"]: (r["pin"], r["conflict"]) for r in ver.merged_rows(reg.parcels, merge).collect()}
+        assert len(merged) == len(HAND_PARCELS)
+        assert merged[8] == (600, False) and merged[9] == (700, False) and merged[10] == (pin, True)
+
+
+def test_weekly_posts_up_the_tree_and_holds_back_disagreements(spark):
+    versions = VERSIONS + [(name, parent, "x", T0, None) for name, parent in
+                           [("editor_c", "QAQC"), ("editor_d", "QAQC"), ("helper", "editor_a"), ("other", "DEFAULT")]]
+    edits = [edit("helper", 1, 1, 800), edit("editor_a", 8, 2, 600), edit("editor_b", 9, 3, 700),
+             edit("editor_c", 9, 4, 701), edit("editor_c", 10, 5, 702), edit("editor_d", 9, 6, 700), edit("other", 2, 7, 1)]
+    reg = Registry(spark, write_registry(spark, versions=versions, adds=[e[0] for e in edits], deletes=[e[1] for e in edits]))
     net = ver.net_version_deltas(reg.parcel_adds, reg.parcel_deletes)
     run = new_run_dir(spark, "weekly")
-    summary = {r["named_version"]: r["posted"] for r in
-               weekly_reconcile_and_post(spark, reg.parcels, reg.versions, net, run).collect()}
-    assert summary["editor_a"] and not summary["editor_b"] and not summary["editor_c"]
-    root = {r["objectid"]: r["pin"] for r in spark.read.parquet(f"{run}/root").collect()}
-    assert root[8] == 600 and root[9] == 100
+    summary = weekly_reconcile_and_post(spark, reg.parcels, reg.versions, net, run).collect()
+    assert {r["named_version"]: (r["posted"], r["n_conflicts"]) for r in summary} == {
+        "QAQC": (True, 0), "editor_a": (True, 0), "editor_b": (True, 0), "editor_c": (False, 1), "editor_d": (True, 0),
+        "helper": (True, 0), "other": (False, 0)}
+    root, _ = apply_posts(reg.parcels, reg.versions, net, f"{run}/levels/1")
+    pins = {r["objectid"]: r["pin"] for r in root.collect()}
+    assert [pins[i] for i in (1, 2, 8, 9, 10)] == [800, None, 600, 700, 105]
+
+
+def test_a_long_chain_of_versions_has_lineage_and_views(spark):
+    chain = [("DEFAULT", None, "x", T0, None)] + [(f"v{i}", f"v{i - 1}" if i > 1 else "DEFAULT", "x", T0, None)
+                                                  for i in range(1, 301)]
+    image, deleted = edit("v1", 8, 1, 600)
+    reg = Registry(spark, write_registry(spark, versions=chain, adds=[image], deletes=[deleted]))
+    depths = {r["named_version"]: r["depth"] for r in ver.version_lineage(spark, reg.versions).collect()}
+    assert depths == {"DEFAULT": 0} | {f"v{i}": i for i in range(1, 301)}
+    net = ver.net_version_deltas(reg.parcel_adds, reg.parcel_deletes)
+    view = ver.version_view(spark, reg.parcels, reg.versions, net, "v300")
+    assert view.where("objectid = 8").first()["pin"] == 600
+
+
+def test_versions_in_a_circle_are_refused(spark):
+    circle = spark.createDataFrame([("a", "b"), ("b", "a"), ("r", None)], "named_version string, parent_version string")
+    with pytest.raises(ValueError, match="own ancestors"):
+        ver.version_lineage(spark, circle)
 
 
 def test_lineage_paths(spark, small_dir):
