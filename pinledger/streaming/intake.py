@@ -28,8 +28,7 @@ def start_request_intake(spark: SparkSession, landing_dir: str, versions: DataFr
     or after a restart is still dropped. The file sink commits each micro-batch
     exactly once, so a rerun over the same files adds no rows.
     """
-    stream = request_stream(spark, landing_dir, max_files_per_trigger).dropDuplicates(["request_id"])
-    rows = load_requests(stream, versions)
+    rows = load_requests(request_stream(spark, landing_dir, max_files_per_trigger), versions)
     writer = (rows.writeStream.format("parquet").option("path", target)
               .option("checkpointLocation", checkpoint).outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
