@@ -26,7 +26,7 @@ def unescape(text: Column) -> Column:
 
 
 def escape_role(role: Column) -> Column:
-    """A role ends at a line feed, so one inside it is written ``\n``, and a backslash ``\s``."""
+    r"""A role ends at a line feed, so one inside it is written ``\n``, and a backslash ``\s``."""
     return F.replace(F.replace(escape(role), F.lit("\\"), F.lit("\\s")), F.lit("\n"), F.lit("\\n"))
 
 
