@@ -33,6 +33,16 @@ def _as_batch(columns: dict[str, object], fields: pa.Schema) -> pa.RecordBatch:
                                        for a, f in zip(arrays, fields)], schema=fields)
 
 
+def bounded_slices(sizes: np.ndarray | list[int]) -> Iterator[tuple[int, int]]:
+    """Ranges that cover all texts in order, each of bounded size; a longer text comes alone."""
+    ends, start = np.cumsum(sizes), 0
+    while start < len(ends):
+        done = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, done + SLICE_BYTES, "right")))
+        yield start, stop
+        start = stop
+
+
 def map_texts(docs: DataFrame, key: str, text: str, schema: str,
               work: Callable[[list[int], list[str]], dict[str, object]]) -> DataFrame:
     """Apply ``work(keys, texts)`` to every row's whole text; NULL texts are read as empty.
@@ -45,15 +55,9 @@ def map_texts(docs: DataFrame, key: str, text: str, schema: str,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ends = np.cumsum(pc.binary_length(batch.column(1)).to_numpy(zero_copy_only=False))
-            start = 0
-            while start < len(ends):
-                done = ends[start - 1] if start else 0
-                stop = max(start + 1, int(np.searchsorted(ends, done + SLICE_BYTES, "right")))
+            for start, stop in bounded_slices(pc.binary_length(batch.column(1)).to_numpy(zero_copy_only=False)):
                 part = batch.slice(start, stop - start)
-                out = work(part.column(0).to_pylist(), part.column(1).to_pylist())
-                yield _as_batch(out, fields)
-                start = stop
+                yield _as_batch(work(part.column(0).to_pylist(), part.column(1).to_pylist()), fields)
 
     return narrow.mapInArrow(run, schema)
 

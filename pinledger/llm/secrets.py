@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pinledger.llm.arrow_texts import map_texts
+from pinledger.llm.arrow_texts import bounded_slices, map_texts
 
 MOST_STRINGS = 64  # alternatives a pattern part may expand to before it stops counting as literal text
 EVERYTHING = ("all",)  # the query that any text fulfils
@@ -209,8 +209,8 @@ def mask_secrets(docs: DataFrame, mask: str = "[secret]", more_rules: tuple[Rule
     def masked(texts: pd.Series) -> pd.Series:
         filled = texts.fillna("").tolist()
         out = []
-        for begin in range(0, len(filled), 500):
-            part = filled[begin:begin + 500]
+        for begin, end in bounded_slices([len(t) for t in filled]):
+            part = filled[begin:end]
             for text, spans in zip(part, find(part)):
                 pieces, at = [], 0
                 for start, _, end in spans:
