@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pinledger.functions.predicates import is_active, key_equals, key_matches
 from pinledger.functions.text import blank_null
+from pinledger.operators.skew import DEFAULT_ROWS_PER_TASK, salted_join
 
 
 def front(df: DataFrame, *first: str) -> DataFrame:
@@ -37,19 +38,22 @@ def lookup_active_by_key(parcels: DataFrame, addr_std: str = "", mapreg: str = "
     return parcels.where(is_active() & key_equals(addr_std, mapreg)).select("objectid")
 
 
-def lookup_any_of(parcels: DataFrame, criteria: DataFrame) -> DataFrame:
+def lookup_any_of(parcels: DataFrame, criteria: DataFrame,
+                  rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
     """Parcels of any status matching any criterion, each once.
 
     ``criteria`` has ``addr_std`` and ``mapreg``; a NULL mapreg matches on the
-    address alone. The two kinds become two equi semi joins over disjoint parcel
-    sets, so no distinct over whole rows is needed.
+    address alone. Each kind is reduced to distinct keys that mark the parcels they
+    match, so no distinct over whole rows is needed; hot keys such as the blank
+    address are split (see ``salted_join``).
     """
-    pairs = criteria.where(F.col("mapreg").isNotNull()).select("addr_std", "mapreg").distinct()
-    by_addr = criteria.where(F.col("mapreg").isNull()).select("addr_std").distinct()
-    on_pair = parcels.join(pairs, ["addr_std", "mapreg"], "left_semi")
-    on_addr_only = (parcels.join(by_addr, ["addr_std"], "left_semi")
-                    .join(pairs, ["addr_std", "mapreg"], "left_anti"))
-    return front(on_pair.unionByName(on_addr_only), "pin", "addr_std", "mapreg")
+    pairs = (criteria.where(F.col("mapreg").isNotNull()).select("addr_std", "mapreg").distinct()
+             .withColumn("_on_pair", F.lit(True)))
+    by_addr = (criteria.where(F.col("mapreg").isNull()).select("addr_std").distinct()
+               .withColumn("_on_addr", F.lit(True)))
+    marked = salted_join(parcels, pairs, ["addr_std", "mapreg"], "objectid", "left", rows_per_task)
+    marked = salted_join(marked, by_addr, ["addr_std"], "objectid", "left", rows_per_task, counted=parcels)
+    return front(marked.where("_on_pair OR _on_addr").select(parcels.columns), "pin", "addr_std", "mapreg")
 
 
 def fetch_by_ids(parcels: DataFrame, ids: DataFrame, id_col: str = "objectid") -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pinledger.functions.predicates import key_equals
+from pinledger.operators.skew import DEFAULT_ROWS_PER_TASK, salted_join
 
 
 def _with_pin(parcels: DataFrame, pin) -> DataFrame:
@@ -33,21 +34,23 @@ def override_pin_by_key(parcels: DataFrame, addr_std: str, mapreg: str, pin: int
     return _with_pin(parcels, F.when(hit, F.lit(pin).cast("bigint")).otherwise(F.col("pin")))
 
 
-def override_pins_by_address(parcels: DataFrame, overrides: DataFrame) -> DataFrame:
+def override_pins_by_address(parcels: DataFrame, overrides: DataFrame,
+                             rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
     """Apply hand-entered overrides; for each parcel the matching entry with the highest seq wins.
 
     An entry with a map registry matches on (addr_std, mapreg), one without on the
     address alone. The winner among entries of each kind is reduced per key with
     ``max_by`` first (map-side), then the two kinds are joined to the parcels and
-    the later of the two candidates wins. A NULL override PIN clears the PIN.
+    the later of the two candidates wins. A NULL override PIN clears the PIN. Hot keys
+    such as the blank address are split (see ``salted_join``).
     """
     ov = overrides.select("seq", "addr_std", "mapreg", "pin")
     by_pair = (ov.where(F.col("mapreg").isNotNull()).groupBy("addr_std", "mapreg")
                .agg(F.max_by(F.struct("seq", "pin"), "seq").alias("w_pair")))
     by_addr = (ov.where(F.col("mapreg").isNull()).groupBy("addr_std")
                .agg(F.max_by(F.struct("seq", "pin"), "seq").alias("w_addr")))
-    joined = (parcels.join(by_pair, ["addr_std", "mapreg"], "left")
-              .join(by_addr, ["addr_std"], "left"))
+    joined = salted_join(parcels, by_pair, ["addr_std", "mapreg"], "objectid", "left", rows_per_task)
+    joined = salted_join(joined, by_addr, ["addr_std"], "objectid", "left", rows_per_task, counted=parcels)
     winner = (F.when(F.col("w_pair").isNull(), F.col("w_addr"))
               .when(F.col("w_addr").isNull(), F.col("w_pair"))
               .when(F.col("w_pair.seq") > F.col("w_addr.seq"), F.col("w_pair"))

@@ -18,22 +18,27 @@ DEFAULT_ROWS_PER_TASK = 2_000_000
 
 
 def salted_join(big: DataFrame, small: DataFrame, keys: list[str], spread_col: str,
-                how: str = "inner", rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+                how: str = "inner", rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+                counted: DataFrame | None = None) -> DataFrame:
     """``big.join(small, keys, how)`` with hot keys of ``big`` split across tasks.
 
     ``spread_col`` is a big-side column with many values within a hot key (an id).
     ``how`` must keep every big-side row at most once per small-side row: inner or
-    left (from the big side).
+    left (from the big side). ``counted`` may pass a frame with the same keys as
+    ``big`` that is cheaper to count. Rows with a NULL key, which match nothing, are
+    spread over all tasks.
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
-    hot = (big.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    hot = ((big if counted is None else counted).groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
            .where(F.col("_rows") > rows_per_task)
            .select(*keys, F.ceil(F.col("_rows") / F.lit(rows_per_task)).cast("int").alias("_salts")))
     hot = F.broadcast(hot)
+    spread = F.xxhash64(F.col(spread_col))
+    no_key = F.array_contains(F.array(*[F.col(k).isNull() for k in keys]), True)
     big_s = (big.join(hot, keys, "left")
-             .withColumn("_salt", F.coalesce(F.pmod(F.xxhash64(F.col(spread_col)), F.col("_salts").cast("long")),
-                                             F.lit(0).cast("long")))
+             .withColumn("_salt", F.when(no_key, spread)
+                         .otherwise(F.coalesce(F.pmod(spread, F.col("_salts").cast("long")), F.lit(0).cast("long"))))
              .drop("_salts"))
     small_s = (small.join(hot, keys, "left")
                .withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"),

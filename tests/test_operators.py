@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pinledger import schemas
 from pinledger.config import WHITESPACE
 from pinledger.functions.text import fold_address, normalize_parcel_type, python_fold_address
-from pinledger.operators import numbering, reports
+from pinledger.operators import lookup, numbering, repair, reports
 from pinledger.operators.requests import prepared_requests
 from pinledger.operators.skew import salted_join
 from pinledger.operators.suggest import address_variant_suggestions
@@ -56,6 +56,27 @@ def test_salted_join_equals_plain_join_with_a_hot_key(spark):
     assert same_rows(rows_of(left_salted.select(*left_plain.columns)), rows_of(left_plain))
 
 
+def test_salted_left_join_spreads_rows_without_a_key(spark):
+    big = spark.createDataFrame([(None if i % 2 else "k", i) for i in range(2000)], "key string, id long")
+    small = spark.createDataFrame([("k", "a"), (None, "b")], "key string, tag string")
+    joined = salted_join(big, small.hint("shuffle_hash"), ["key"], "id", how="left")
+    assert joined.where("key IS NULL").where("tag IS NOT NULL").isEmpty()
+    assert joined.count() == 2000
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # it would merge partitions this small
+    try:
+        placed = joined.select("key", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len({r["task"] for r in placed if r["key"] is None}) > 1
+
+
+def test_splitting_hot_addresses_changes_no_lookup_or_override(spark, small_dir):
+    reg = Registry(spark, small_dir)
+    for job in (lookup.lookup_any_of, repair.override_pins_by_address):
+        whole, split = job(reg.parcels, reg.pin_overrides), job(reg.parcels, reg.pin_overrides, rows_per_task=5)
+        assert same_rows(rows_of(split), rows_of(whole))
+
+
 def test_reissue_leaves_no_shared_active_pin(spark, small_dir):
     parcels = Registry(spark, small_dir).parcels
     seed = numbering.seed_from_parcels(parcels)
