@@ -11,23 +11,23 @@ from __future__ import annotations
 
 import os
 import re
-import zlib
 from array import array
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pinledger.llm.arrow_texts import map_texts
-from pinledger.session import shared_dir
+from pinledger.session import new_run_dir
 
 CACHED_CHUNKS = 1_500_000  # per Python worker; a full cache starts anew
 BLOCK_PIECES = 12_000  # pieces packed together; larger blocks fill slightly better and take longer
 
-PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
-PACKED = f"{PIECES}, sequence_id long, offset long"
+PIECES = "doc_id long, piece int, start long, length long, ids array<int>"
+PLACES = "row long, sequence_id long, offset long"
 
 
 @dataclass(frozen=True)
@@ -79,7 +79,7 @@ _encoders: dict[str, ChunkEncoder] = {}
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
-    """One row per piece of every document: its place, length and the checksum of its token ids.
+    """One row per piece of every document: its place, length and token ids.
 
     A document is its token ids followed by ``end_id``; only documents longer than
     ``capacity`` are cut, the last piece being the rest. NULL and empty texts give
@@ -91,13 +91,12 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         if tokenizer not in _encoders:
             _encoders[tokenizer] = ChunkEncoder(tokenizer)
-        rows = []
-        for key, ids in zip(keys, _encoders[tokenizer].encode(texts)):
-            ids += end
-            for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                part = ids[at:at + 4 * capacity]
-                rows.append((key, piece, at // 4, len(part) // 4, zlib.crc32(part)))
-        return dict(zip(["doc_id", "piece", "start", "length", "ids_crc32"], zip(*rows)))
+        encoded = [ids + end for ids in _encoders[tokenizer].encode(texts)]
+        rows = [(key, piece, at, min(capacity, len(ids) // 4 - at)) for key, ids in zip(keys, encoded)
+                for piece, at in enumerate(range(0, len(ids) // 4, capacity))]
+        columns = dict(zip(["doc_id", "piece", "start", "length"], zip(*rows)))
+        ends = np.cumsum([0, *columns["length"]]).astype(np.int32)
+        return columns | {"ids": pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(encoded), np.int32))}
 
     return map_texts(docs, "doc_id", "text", PIECES, work)
 
@@ -134,14 +133,14 @@ def best_fit(lengths: np.ndarray, capacity: Capacity, rule: str = "norm",
     return sequence, offset
 
 
-def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity(), rule: str = "norm") -> DataFrame:
-    """Give every piece a sequence and an offset in it.
+def place_pieces(pieces: DataFrame, capacity: Capacity = Capacity(), rule: str = "norm") -> DataFrame:
+    """The sequence of every piece (row, doc_id, piece, length) and its offset there, by its unique ``row``.
 
     Pieces are packed in random blocks of a fixed expected size, so that no task
     grows with the corpus; a block wastes at most part of one sequence.
     """
     blocks = max(1, round(pieces.count() / BLOCK_PIECES))
-    columns = [f.split()[0] for f in PACKED.split(", ")]
+    columns = [f.split()[0] for f in PLACES.split(", ")]
 
     def pack(key: tuple[int], rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["doc_id", "piece"], ignore_index=True)
@@ -150,7 +149,8 @@ def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity(), rule: str =
         return rows[columns]
 
     block = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(blocks))
-    return pieces.withColumn("block", block).groupBy("block").applyInPandas(pack, PACKED)
+    return pieces.select("row", "doc_id", "piece", "length", block.alias("block")) \
+        .groupBy("block").applyInPandas(pack, PLACES)
 
 
 def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: Capacity = Capacity(),
@@ -158,10 +158,14 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: Capa
     """Tokenize ``docs`` (doc_id, text) and pack them whole into as few sequences as the rule finds.
 
     ``tokenizer`` is a tokenizer file that every executor can read; by default the
-    word vocabulary in the folder that TOKENIZER_DIR names. The pieces are stored in
-    the shared checkpoint folder, so a lost executor does not repeat the tokenizing.
+    word vocabulary in the folder that TOKENIZER_DIR names. Each row is a piece with its
+    token ``ids``, its sequence_id and its offset there. The pieces stay in a folder of
+    this run in the shared storage: only their lengths are read for packing, and a lost
+    executor does not repeat the tokenizing.
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     longest = min(capacity.tokens, int((capacity.attention or capacity.tokens ** 2) ** 0.5))
-    shared_dir(docs.sparkSession)
-    return pack_pieces(tokenized_pieces(docs, path, longest, end_id).checkpoint(), capacity, rule)
+    folder = new_run_dir(docs.sparkSession, "pieces")
+    tokenized_pieces(docs, path, longest, end_id).withColumn("row", F.monotonically_increasing_id()).write.parquet(folder)
+    pieces = docs.sparkSession.read.parquet(folder)
+    return pieces.join(place_pieces(pieces, capacity, rule), "row").drop("row")
