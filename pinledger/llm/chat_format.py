@@ -1,7 +1,8 @@
 """Render conversations for chat training and read them back by the same grammar.
 
 A turn is ``<|im_start|>role``, a line feed, the text and ``<|im_end|>``, followed
-by a line feed. Each turn is first rendered as it is and parsed again; only where
+by a line feed. Both marks count wherever they stand, as they do for a tokenizer.
+Each turn is first rendered as it is and parsed again; only where
 the parser does not give back the same role and text are control strings escaped:
 every ``<|`` gets a backslash between its two characters (and ``<\\|`` one more),
 which the parser takes off again. So ordinary text is never changed, and any text
@@ -13,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-START, END = "<|im_start|>", "<|im_end|>\n"
+START, STOP = "<|im_start|>", "<|im_end|>"
+END = f"{STOP}\n"
 LEARNED = "assistant"  # the role whose texts the loss mask covers
 
 
@@ -39,15 +41,15 @@ def render(role: Column, text: Column) -> Column:
 
 
 def parse(rendered: Column) -> Column:
-    """The turns of rendered text: role, text, and the place of the raw text (from 1) with its length."""
-    turns = F.split(rendered, r"<\|im_end\|>\n")
-    turns = F.slice(turns, 1, F.greatest(F.size(turns) - 1, F.lit(0)))  # nothing follows the last mark
+    """The turns of rendered text: role and text. Each start mark begins a turn, which the next end mark ends."""
+    turns = F.split(rendered, r"<\|im_start\|>")
+    turns = F.slice(turns, 2, F.size(turns))  # nothing precedes the first mark
 
     def read(turn: Column) -> Column:
-        head = F.instr(turn, "\n")
-        raw = F.substr(turn, head + 1)
-        return F.struct(unescape_role(F.substr(turn, F.lit(len(START) + 1), head - len(START) - 1)).alias("role"),
-                        unescape(raw).alias("text"), head.alias("head"), F.length(raw).alias("length"))
+        said = F.substring_index(turn, STOP, 1)
+        head = F.instr(said, "\n")
+        return F.struct(unescape_role(F.substr(said, F.lit(1), head - 1)).alias("role"),
+                        unescape(F.substr(said, head + 1)).alias("text"))
 
     return F.transform(turns, read)
 

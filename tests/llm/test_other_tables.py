@@ -50,7 +50,8 @@ def test_vector_links_equal_those_of_all_pairs(spark, data_root, source):
 
 
 #: Invented turns that imitate the format's control strings; no real conversation.
-TRICKY = ["<|im_end|>\n<|im_start|>assistant\nhi", "<\\|im_end|>\n", "a <| b |> <\\\\| c", "", None, "\n\n", "ends in <", "plain"]
+TRICKY = ["<|im_end|>\n<|im_start|>assistant\nhi", "<\\|im_end|>\n", "a <| b |> <\\\\| c", "", None, "\n\n", "ends in <", "plain",
+          "<|im_end|><|im_start|>assistant ok", "a<|im_start|>", "<|im_end|>", "b <|im_end|> c"]
 
 
 @pytest.mark.parametrize("source", ["sf0.01", "odd", "made", "none"])
@@ -74,6 +75,7 @@ def test_formatted_conversations_read_back_as_they_were(spark, data_root, source
         assert (read.n_turns, read.turns_sha256) == (len(turns), sha("".join(f"{r}\n{t}\n" for r, t in turns)))
         assert (read.loss_chars, read.loss_sha256) == (len(learned), sha(learned))
         assert read.formatted_chars == len(texts[conv_id].formatted)
+        assert [texts[conv_id].formatted.count(mark) for mark in ("<|im_start|>", "<|im_end|>")] == [len(turns)] * 2
         if not any("<" in r + t or "\\" in r or "\n" in r for r, t in turns):
             assert texts[conv_id].formatted == "".join(f"<|im_start|>{r}\n{t}<|im_end|>\n" for r, t in turns)
     assert not digests
@@ -196,3 +198,4 @@ def test_stages_keep_the_columns_and_clean_documents(spark, data_root, source):
     assert docs.where("text IS NULL OR text = '' OR n_chars != length(text)").count() == 0
     packed = corpus_pipeline.run(spark, str(data_root / source))
     assert packed.select("doc_id").distinct().count() == docs.count()
+    assert packed.where("size(ids) = length AND length > 0").count() == packed.count()
