@@ -47,8 +47,18 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]{12,}"),
     Rule("hex", r"[0-9a-f]{32,}"),
 )
+
+_KEY_NAME = r"[A-Z0-9 ]{0,40}PRIVATE KEY(?: BLOCK)?-----"
+_BETWEEN = r"""[\x20\t\r"'>,\\]*+"""  # what quoting or escaping puts around a key's lines
+#: A private key to its END line. If that is missing, to the end of its header fields and base64 lines:
+#: long runs of base64 characters, and shorter ones that fill the rest of a line.
+PRIVATE_KEY = (
+    rf"-----BEGIN {_KEY_NAME}(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END {_KEY_NAME}"
+    r"|(?:\s*+(?:Proc-Type|DEK-Info|Version|Comment|Hash|Charset|MessageID):[^\n]*+)*+"
+    rf"(?:(?:{_BETWEEN}\n)*+(?:{_BETWEEN}\n?+{_BETWEEN}"
+    rf"(?:[A-Za-z0-9+/=]{{20,}}+|[A-Za-z0-9+/=]++(?={_BETWEEN}(?:\n|\Z))))++)?+)")
 MORE_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("forge_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("payment_key", r"[sr]k_live_[A-Za-z0-9]{16,}"),
