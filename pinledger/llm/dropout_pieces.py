@@ -1,8 +1,13 @@
 """Encode texts with a SentencePiece merge vocabulary, leaving out merges at random but repeatably.
 
-Merges are taken from an agenda, best first, and each is skipped when a keyed hash of
-its place says so; the same text can thus be segmented in several ways, all of which
-decode to it exactly. At a dropout of 0 the segmentation is the vocabulary's own.
+Merges are taken from an agenda, best first, and each is skipped when a hash
+keyed by the word's document and position says so. So every occurrence of a word can be
+segmented in its own way, and all ways decode to it exactly. At a dropout of 0 the
+segmentation is the vocabulary's own.
+
+A segmentation follows from the word and from which of its candidate merges are skipped.
+For each occurrence, the number of merges before its next skip is drawn, until that
+reaches past the word's last merge. Segmentations are remembered by word and skips.
 """
 
 from __future__ import annotations
@@ -12,16 +17,17 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Iterator
-from zlib import crc32
+from hashlib import blake2b
+from itertools import count, repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from pinledger.llm.arrow_texts import map_texts
+from pinledger.llm.arrow_texts import map_texts, scrambled
 
-VARIANTS = 4  # ways in which one word is segmented, in turn, within a text
-CACHED_WORDS, CACHED_LENGTH = 400_000, 40  # per variant and Python worker; a full cache starts anew
+CACHED, CACHED_LENGTH = 1_500_000, 40  # segmentations per Python worker, of words up to this length; a full cache starts anew
+UNITS = 100_000  # words encoded at once; bounds memory, not the work
 
 LONG = 64  # characters from which a heap is the faster agenda
 NEVER = float("inf")  # the rank of a pair that can't merge
@@ -46,19 +52,33 @@ class Pieces:
             self._texts[i] = piece.encode()
         for value, i in self._bytes.items():
             self._texts[i] = bytes([value])
-        self._limit, self._seed = int(dropout * 2 ** 32), seed
-        self._known: list[dict[str, bytes]] = [{} for _ in range(VARIANTS)]
-
-    def _skips(self, unit: str, variant: int) -> Iterator[bool]:
-        """For each candidate merge in turn, whether it is left out: a hash keyed by seed, variant and unit."""
-        state = crc32(unit.encode("utf-8", "surrogatepass"), crc32(b"%d %d" % (self._seed, variant)))
-        while True:
-            state = (state * 6364136223846793005 + 1442695040888963407) & 0xFFFFFFFFFFFFFFFF
-            yield state >> 32 < self._limit
-
-    def segment(self, unit: str, variant: int = 0) -> list[str]:
-        """The unit's pieces after all merges that the keyed hash lets through."""
-        skips = self._skips(unit, variant)
+        self._dropout, self._seed = dropout, seed
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start with an empty cache of numbered segmentations."""
+        self._plain: dict[str, int] = {}  # those without skips, by word
+        self._after: dict[tuple[int, int], int] = {}  # those with one more skip than another one, by both
+        self._made: list[tuple[str, tuple[int, ...]]] = []  # word and skips of each
+        self._encoded: list[bytes] = []
+        self._draws: list[int] = []  # how many candidate merges each came across
+
+    def _gaps(self, places: np.ndarray, turn: int) -> np.ndarray:
+        """For each place, how many candidate merges are let through before its next skip."""
+        if not 0 < self._dropout < 1:
+            return np.full(len(places), 0 if self._dropout else 1 << 40)
+        drawn = scrambled(places ^ scrambled(np.full(1, turn + 1, np.uint64))) >> np.uint64(11)
+        return (np.log((drawn + 0.5) / 2 ** 53) / np.log1p(-self._dropout)).astype(np.int64)
+
+    def _skips(self, place: int) -> Iterator[bool]:
+        """For each candidate merge in turn, whether it is left out at this place."""
+        for turn in count():
+            yield from repeat(False, int(self._gaps(np.array([place], np.uint64), turn)[0]))
+            yield True
+
+    def segment(self, unit: str, place: int = 0) -> list[str]:
+        """The unit's pieces after all merges that the keyed hash of its place lets through."""
+        skips = self._skips(place)
         return self._merge_long(unit, skips) if len(unit) > LONG else self._merge_short(unit, skips)
 
     def _merge_short(self, unit: str, skips: Iterator[bool]) -> list[str]:
@@ -101,30 +121,60 @@ class Pieces:
                 heapq.heappush(agenda, (ranks[pair], last, left, pair))
         return [p for p in parts if p]
 
-    def _encode_unit(self, unit: str, variant: int) -> bytes:
+    def _ids_of(self, parts: list[str]) -> bytes:
         ids: list[int] = []
-        for piece in self.segment(unit, variant):
+        for piece in parts:
             known = self._ids.get(piece)
             ids += [known] if known is not None else [self._bytes[b] for b in piece.encode("utf-8", "replace")]
         return array("i", ids).tobytes()
 
-    def encode(self, text: str, start: int = 0) -> np.ndarray:
-        """Ids of the text; ``start`` picks the variant of its first word."""
+    def _remember(self, unit: str, skips: tuple[int, ...]) -> int:
+        """Number of the unit's new segmentation with exactly these candidate merges left out."""
+        parts = self._merge_short(unit, map(skips.__contains__, count()))
+        self._made.append((unit, skips))
+        self._encoded.append(self._ids_of(parts))
+        self._draws.append(len(unit) - len(parts) + len(skips))
+        return len(self._made) - 1
+
+    def _encode_short(self, units: list[str], places: np.ndarray) -> list[bytes]:
+        """Ids of each unit at its place, from remembered segmentations."""
+        if len(self._made) > CACHED:
+            self._forget()
+        for unit in set(units).difference(self._plain):
+            self._plain[unit] = self._remember(unit, ())
+        numbers = list(map(self._plain.__getitem__, units))
+        skip = self._gaps(places, 0)
+        rest = np.flatnonzero(skip < np.array(list(map(self._draws.__getitem__, numbers)), np.int64))
+        skip = skip[rest]
+        for turn in count(1):
+            if not len(rest):
+                return list(map(self._encoded.__getitem__, numbers))
+            following, again = skip + 1 + self._gaps(places[rest], turn), []
+            for k, (at, now, then) in enumerate(zip(rest.tolist(), skip.tolist(), following.tolist())):
+                step = numbers[at], now
+                number = self._after.get(step)
+                if number is None:
+                    unit, before = self._made[step[0]]
+                    number = self._after[step] = self._remember(unit, (*before, now))
+                numbers[at] = number
+                if then < self._draws[number]:
+                    again.append(k)
+            rest, skip = rest[again], following[again]
+
+    def encode(self, text: str, key: object = 0) -> np.ndarray:
+        """Ids of the text; ``key`` and each word's position decide which of its merges are skipped."""
         units = _UNIT.findall(" " + text) if text else []
-        out = [b""] * len(units)
-        for turn in range(VARIANTS):
-            variant = (start + turn) % VARIANTS
-            known, own = self._known[variant], units[turn::VARIANTS]
-            if len(known) > CACHED_WORDS:
-                known.clear()
-            found = list(map(known.get, own))
-            if None in found:
-                for at, ids in enumerate(found):
-                    if ids is None:
-                        found[at] = ids = known.get(own[at]) or self._encode_unit(own[at], variant)
-                        if len(own[at]) <= CACHED_LENGTH:
-                            known[own[at]] = ids
-            out[turn::VARIANTS] = found
+        start = int.from_bytes(blake2b(f"{self._seed} {key}".encode(), digest_size=8).digest(), "little")
+        places = scrambled(np.arange(len(units), dtype=np.uint64) + np.uint64(start))
+        long = [at for at, unit in enumerate(units) if len(unit) > CACHED_LENGTH]
+        encoded = {at: self._ids_of(self.segment(units[at], int(places[at]))) for at in long}
+        for at in long:
+            units[at] = ""
+        out: list[bytes] = []
+        for at in range(0, len(units), UNITS):
+            out += self._encode_short(units[at:at + UNITS], places[at:at + UNITS])
+        for at, ids in encoded.items():
+            out[at] = ids
         return np.frombuffer(b"".join(out), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
@@ -145,7 +195,7 @@ def pieces_of(path: str, dropout: float, seed: int) -> Pieces:
 def _worker(path: str, dropout: float, seed: int) -> Callable[[list[int], list[str]], dict[str, object]]:
     def work(keys: list[int], texts: list[str]) -> dict[str, object]:
         pieces = pieces_of(path, dropout, seed)
-        ids = [pieces.encode(t, crc32(str(k).encode()) % VARIANTS) for k, t in zip(keys, texts)]
+        ids = [pieces.encode(t, k) for k, t in zip(keys, texts)]
         ends = np.cumsum([0] + [len(i) for i in ids]).astype(np.int32)
         return {"doc_id": keys, "ids": pa.ListArray.from_arrays(ends, np.concatenate(ids)),
                 "n_ids": np.diff(ends), "lossless": [pieces.decode(i) == t for i, t in zip(ids, texts)]}

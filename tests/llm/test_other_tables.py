@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+from collections import Counter
 from itertools import groupby
 
 import numpy as np
@@ -147,6 +148,23 @@ def test_short_and_long_agendas_merge_alike(monkeypatch):
     assert [pieces.segment(w, v) for w in words for v in range(4)] == short
 
 
+def test_each_occurrence_of_a_word_has_its_own_skips():
+    """A frequent word is segmented in as many ways, and as often in each, as with skips drawn anew each time."""
+    pieces = dropout_pieces.Pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), 0.1, 0)
+    word, ways = "international", Counter()
+    for key in range(4):
+        ids = pieces.encode(" ".join([word] * 5_000), key)
+        texts = [pieces._texts[i].decode() for i in ids]
+        starts = [k for k, t in enumerate(texts) if t.startswith(" ")] + [len(texts)]
+        ways.update(tuple(texts[a:b]) for a, b in zip(starts, starts[1:]))
+    noise = np.random.default_rng(0)
+    drawn = Counter(tuple(pieces._merge_short(f" {word}", iter(lambda: noise.random() < 0.1, None)))
+                    for _ in range(20_000))
+    assert ways.total() == 20_000 and len(ways) > 50
+    for way, times in drawn.most_common(8):
+        assert abs(times - ways[way]) < 6 * (2 * times) ** 0.5
+
+
 LONG = "This is a much longer paragraph of text that goes on and on for many more words than a menu has."
 PAGES = {
     None: "", "": "", "just text": "", "<p>": "", "<nav><a href=x>Home</a></nav>": "",
