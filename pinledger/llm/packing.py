@@ -66,7 +66,7 @@ class ChunkEncoder:
         distinct = set().union(*chunked)
         if len(self._known) + len(distinct) > CACHED_CHUNKS:
             self._known.clear()
-        fresh = list(distinct - self._known.keys())
+        fresh = list(distinct.difference(self._known))
         for begin in range(0, len(fresh), 4096):
             part = fresh[begin:begin + 4096]
             encoded = self._tokenizer.encode_batch_fast([c.decode() for c in part], add_special_tokens=False)
