@@ -25,26 +25,34 @@ HOLDERS = {"article", "aside", "body", "button", "dd", "details", "dialog", "div
            "footer", "form", "header", "html", "li", "main", "menu", "nav", "ol", "section", "select", "table",
            "tbody", "td", "textarea", "tfoot", "th", "thead", "tr", "ul"}
 SINGLE = {"address", "blockquote", "figcaption", "h1", "h2", "h3", "h4", "h5", "h6", "hr", "p", "pre"}
-#: Elements and words in class, id or role that mark the article, and those that mark what surrounds it.
+#: Elements and whole names in class, id or role that mark the article, and those that mark what surrounds it.
 MAIN_TAGS = {"article", "main"}
-MAIN_WORDS = {"article", "articlebody", "content", "entry", "main", "post", "story"}
+MAIN_NAMES = {
+    "article", "article-body", "article-content", "articlebody", "content", "entry", "entry-content", "main",
+    "main-content", "page-content", "post", "post-body", "post-content", "story", "story-body"}
 AROUND_TAGS = {"aside", "button", "dialog", "fieldset", "footer", "form", "menu", "nav", "select", "textarea"}
-AROUND_WORDS = {
-    "ad", "ads", "advert", "advertisement", "alert", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
-    "consent", "cookie", "cookies", "disqus", "footer", "form", "gdpr", "login", "menu", "modal", "nav", "navbar",
-    "navigation", "newsletter", "notice", "pagination", "popup", "promo", "promotion", "related", "replies", "reply",
-    "respond", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe",
-    "toolbar", "widget"}
+AROUND_NAMES = {
+    "ad", "ads", "advert", "advertisement", "alert", "banner", "breadcrumb", "breadcrumbs", "consent", "cookie",
+    "cookie-banner", "cookie-consent", "cookie-notice", "cookies", "footer", "form", "gdpr", "login", "main-menu",
+    "main-nav", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "newsletter-signup", "notice",
+    "pagination", "popup", "post-navigation", "promo", "promotion", "related", "related-articles", "related-posts",
+    "search", "share", "share-buttons", "sharing", "sidebar", "signup", "site-footer", "site-header", "site-nav",
+    "social", "social-share", "sponsor", "sponsored", "subscribe", "toolbar", "widget", "widget-area"}
+#: Names of readers' comments, which read like an article and often are article elements.
+COMMENT_NAMES = {"comment", "comment-body", "comment-list", "comment-respond", "comments", "comments-area", "disqus",
+                 "replies", "reply", "respond"}
 
 #: Costs: the classifier's weights, and those of a label change between two blocks.
 IN_MAIN, AROUND, LONG_TEXT, SENTENCE, LINKS, SHORT_TEXT = 4.0, -9.0, 1.5, 0.5, -3.0, -1.0
+NAMED = -3.25  # a name alone is outweighed by a paragraph of twice LONG_TEXT
+SHUT = -30.0  # hidden elements and comments, also for articles in them
 NEXT, SIBLING = 0.5, 0.5
 
 #: Comments, tags with attributes, declarations, and a tag that the page's end cuts off.
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?][^>]*>"""
                     r"""|<[/A-Za-z][^>]*\Z""", re.DOTALL)
-_NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
-_HIDDEN = re.compile(r"""\bhidden\b|display\s*:\s*none""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s=/"'<>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
+_NOT_SHOWN = re.compile(r"display\s*:\s*none")
 
 
 @dataclass
@@ -59,27 +67,36 @@ class Block:
     def score(self) -> float:
         """How much more the block looks like content than like boilerplate."""
         words = self.text.count(" ") + 1
-        score = self.evidence + (LONG_TEXT if words >= 12 else SHORT_TEXT if words < 5 else 0)
+        score = self.evidence + (2 * LONG_TEXT if words >= 40 else LONG_TEXT if words >= 12 else SHORT_TEXT if words < 5 else 0)
         score += SENTENCE if self.text[-1] in ".!?…。" else 0
         return score + (LINKS if 2 * self.linked > len(self.text) else 0)
 
 
-def _evidence(tag: str, attributes: str, inside: float) -> float:
-    """What an element adds to the evidence of the elements around it."""
-    words = set()
+def _evidence(tag: str, attributes: str, inside: float, by_name: bool) -> float:
+    """The evidence in an element, given that of the elements around it."""
+    names: set[str] = set()
     if attributes and tag not in ("html", "body"):  # classes of a whole page name what it has, not what it is
-        words = {w for m in _NAMED.finditer(attributes) for w in re.split(r"[^a-z]+", m[1].lower())}
-        if _HIDDEN.search(attributes):
-            return inside + AROUND
-    if tag in AROUND_TAGS or words & AROUND_WORDS or (tag == "header" and inside <= 0):
-        return inside + AROUND
-    if inside == 0 and (tag in MAIN_TAGS or words & MAIN_WORDS):
+        values = {m[1].lower(): (m[2] or "").strip("\"'").lower() for m in _ATTRIBUTE.finditer(attributes)}
+        if "hidden" in values or _NOT_SHOWN.search(values.get("style", "")):
+            return SHUT
+        if by_name:
+            names = {name for key in ("class", "id", "role") for name in values.get(key, "").split()}
+    if inside == SHUT or names & COMMENT_NAMES:
+        return SHUT
+    if tag in MAIN_TAGS:
         return IN_MAIN
-    return inside
+    if tag in AROUND_TAGS or (tag == "header" and inside <= 0):
+        return min(inside, AROUND)
+    if names & AROUND_NAMES:
+        return min(inside, NAMED)
+    return IN_MAIN if inside == 0 and names & MAIN_NAMES else inside
 
 
-def read_blocks(html: str) -> list[Block]:
-    """The page's blocks in order. Unclosed, misnested and cut-off markup is read as far as it goes."""
+def read_blocks(html: str, by_name: bool = True) -> list[Block]:
+    """The page's blocks in order. Unclosed, misnested and cut-off markup is read as far as it goes.
+
+    Without ``by_name``, what elements are called is no evidence.
+    """
     blocks: list[Block] = []
     open_elements: list[tuple[str, float, int]] = [("", 0.0, 0)]
     current, at, elements, in_link = Block(0, 0.0), 0, 0, False
@@ -109,12 +126,12 @@ def read_blocks(html: str) -> list[Block]:
             current.parts.append(" ")
         elif tag in SINGLE:
             inside = open_elements[-1][1]
-            current = begin(inside if found[1] else _evidence(tag, found[3], inside))
+            current = begin(inside if found[1] else _evidence(tag, found[3], inside, by_name))
         elif tag in HOLDERS:
             in_link = False
             if not found[1]:
                 elements += 1
-                open_elements.append((tag, _evidence(tag, found[3], open_elements[-1][1]), elements))
+                open_elements.append((tag, _evidence(tag, found[3], open_elements[-1][1], by_name), elements))
             elif any(name == tag for name, _, _ in open_elements):
                 while open_elements.pop()[0] != tag:
                     pass
@@ -161,9 +178,7 @@ def minimum_cut(scores: list[float], edges: list[tuple[int, int, float]]) -> lis
             room[b][a] += flow
 
 
-def main_text(html: str) -> str:
-    """The blocks labelled content, in page order, joined by single spaces."""
-    blocks = read_blocks(html)
+def _content(blocks: list[Block]) -> str:
     edges, last = [], {}
     for n, block in enumerate(blocks):
         if n:
@@ -175,6 +190,14 @@ def main_text(html: str) -> str:
     return " ".join(b.text for b, keep in zip(blocks, kept) if keep)
 
 
+def main_text(html: str) -> str:
+    """The blocks labelled content, in page order, joined by single spaces.
+
+    Names tell an article from what surrounds it; where they leave nothing, the page is read without them.
+    """
+    return _content(read_blocks(html)) or _content(read_blocks(html, by_name=False))
+
+
 def extract_pages(pages: DataFrame) -> DataFrame:
     """``pages`` (page_id, url, html) as (page_id, url, text, n_chars); NULL html and pages without content give ''."""
     keyed = pages.select(F.struct(F.col("page_id").cast("long").alias("page_id"), "url").alias("page"), "html")

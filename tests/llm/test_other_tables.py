@@ -207,6 +207,23 @@ def test_main_text_leaves_out_what_surrounds_the_article(spark, data_root):
         assert (found[r.page_id].text, found[r.page_id].n_chars) == (want, len(want))
 
 
+@pytest.mark.parametrize("wrapper", [
+    "class='overflow-hidden'", "aria-hidden='false'", "class='has-sidebar'", "class=\"elementor-widget wide\"",
+    "class='widget'", "id=sidebar", "data-hidden=no class='x'"])
+def test_no_name_of_a_wrapper_removes_the_article(wrapper):
+    text = f"<p>{LONG}</p><p>{LONG} {LONG}</p>"
+    want = f"{LONG} {LONG} {LONG}"
+    assert main_text.main_text(f"<body><nav>Home</nav><div {wrapper}>{text}</div></body>") == want
+    assert main_text.main_text(f"<div {wrapper}><article><h2>Head</h2>{text}</article></div>") == f"Head {want}"
+    assert main_text.main_text(f"<p>{LONG}</p><div {wrapper}><p>{LONG} {LONG}</p></div>") == want
+
+
+@pytest.mark.parametrize("wrapper", ["hidden", "style='display: none'", "class='comments'"])
+def test_hidden_parts_and_comments_stay_out(wrapper):
+    page = f"<article><p>{LONG}</p></article><div {wrapper}><article><p>{LONG} {LONG}</p></article></div>"
+    assert main_text.main_text(page) == LONG
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     noise = np.random.default_rng(2)
     for _ in range(60):
