@@ -3,12 +3,14 @@
 Each text is compressed with zstandard as a whole and in fixed chunks. Natural
 prose falls in a band of ratios (original size over compressed size) that depends
 on its length; repetitive text lies above the band, random or encoded text below.
-Long texts compress better the longer they are, so they are judged in sections.
+Long texts compress better the longer they are, so their band holds for equal sections,
+and the ratio of the whole text has an upper limit that grows with its length.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from math import log2
 
 import pandas as pd
 import zstandard
@@ -25,6 +27,8 @@ SECTION_BYTES = 32_768  # longer texts are cut into equal sections of at most th
 #: what clean prose in alphabetic languages reaches at each length; the last ones also hold for all sections together.
 WHOLE_BANDS = ((512, 1.2, 2.02), (1_024, 1.3, 2.05), (2_048, 1.5, 2.16), (4_096, 1.65, 2.28), (8_192, 1.8, 2.36),
                (float("inf"), 1.9, 2.46))
+#: Greatest ratio of a whole text beyond one section: it may rise by ``WHOLE_RISE`` with each doubling of the length.
+WHOLE_RISE = 0.1
 #: Ratios of a single full chunk, and the share of a text's chunks that may leave them.
 CHUNK_BAND, CHUNK_SHARE = (1.75, 2.35), 0.5
 
@@ -49,14 +53,16 @@ def repeated_words(words: list[bytes], width: int = 3) -> int:
 def compression_verdict(data: bytes, compressor: zstandard.ZstdCompressor) -> tuple[float, int, bool]:
     """Whole-text ratio, number of full chunks outside their band, and whether the text is kept."""
     whole = judged = len(data) / len(compressor.compress(data))
+    repetitive = False
     if len(data) > SECTION_BYTES:
+        repetitive = whole > WHOLE_BANDS[-1][2] + WHOLE_RISE * log2(len(data) / SECTION_BYTES)
         size = -(-len(data) // -(-len(data) // SECTION_BYTES))
         judged = len(data) / sum(len(compressor.compress(data[at:at + size])) for at in range(0, len(data), size))
     low, high = next((low, high) for most, low, high in WHOLE_BANDS if len(data) <= most)
     full = range(0, len(data) - CHUNK_BYTES + 1, CHUNK_BYTES)
     ratios = [CHUNK_BYTES / len(compressor.compress(data[at:at + CHUNK_BYTES])) for at in full]
     bad = sum(not CHUNK_BAND[0] <= r <= CHUNK_BAND[1] for r in ratios)
-    return whole, bad, low <= judged <= high and bad <= CHUNK_SHARE * len(ratios)
+    return whole, bad, low <= judged <= high and not repetitive and bad <= CHUNK_SHARE * len(ratios)
 
 
 def judged(text: str, compressor: zstandard.ZstdCompressor) -> tuple:

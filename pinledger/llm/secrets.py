@@ -50,13 +50,14 @@ BASE_RULES = (
 
 _KEY_NAME = r"[A-Z0-9 ]{0,40}PRIVATE KEY(?: BLOCK)?-----"
 _BETWEEN = r"""[\x20\t\r"'>,\\]*+"""  # what quoting or escaping puts around a key's lines
-#: A private key to its END line. If that is missing, to the end of its header fields and base64 lines:
-#: long runs of base64 characters, and shorter ones that fill the rest of a line.
+#: A private key: its BEGIN line, header fields, lines of base64 characters (long runs, and shorter ones that
+#: fill the rest of a line), and the END line right after them. Other text between BEGIN and END is no key.
 PRIVATE_KEY = (
-    rf"-----BEGIN {_KEY_NAME}(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END {_KEY_NAME}"
-    r"|(?:\s*+(?:Proc-Type|DEK-Info|Version|Comment|Hash|Charset|MessageID):[^\n]*+)*+"
+    rf"-----BEGIN {_KEY_NAME}"
+    r"(?:\s*+(?:Proc-Type|DEK-Info|Version|Comment|Hash|Charset|MessageID):[^\n]*+)*+"
     rf"(?:(?:{_BETWEEN}\n)*+(?:{_BETWEEN}\n?+{_BETWEEN}"
-    rf"(?:[A-Za-z0-9+/=]{{20,}}+|[A-Za-z0-9+/=]++(?={_BETWEEN}(?:\n|\Z))))++)?+)")
+    rf"(?:[A-Za-z0-9+/=]{{20,}}+|[A-Za-z0-9+/=]++(?=\\n|{_BETWEEN}(?:\n|\Z)|-----END)))++)?+"
+    rf"""(?:(?:\\[nr]|[\s"'>,\\])*+-----END {_KEY_NAME})?+""")
 MORE_RULES = (
     Rule("private_key", PRIVATE_KEY),
     Rule("forge_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
@@ -228,6 +229,6 @@ def mask_secrets(docs: DataFrame, mask: str = "[secret]", more_rules: tuple[Rule
                         pieces += [text[at:start], mask]
                     at = max(at, end)
                 out.append("".join(pieces) + text[at:] if spans else text)
-        return texts.where(texts.isna(), out)
+        return pd.Series(out, texts.index, dtype=object).mask(texts.isna(), None)
 
     return docs.withColumn("text", masked("text"))
