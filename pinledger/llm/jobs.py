@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pinledger.llm import (
     byte_classifier,
+    centroids,
     compression_rules,
     dropout_pieces,
     main_text,
     packing,
+    pattern_packing,
     repeated_lines,
     secrets,
     shingle_join,
@@ -26,6 +28,11 @@ def pack_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packing.pack_documents(_table(spark, tables_dir, "documents"))
 
 
+def pack_by_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokenize all documents and pack them into sequences of 4096 tokens without padding."""
+    return pattern_packing.pack_by_patterns(_table(spark, tables_dir, "documents"))
+
+
 def judge_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word statistics, compression ratios and verdict of every document."""
     return compression_rules.quality_rules(_table(spark, tables_dir, "documents"))
@@ -65,3 +72,8 @@ def encode_with_dropout(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extract_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     return main_text.extract_pages(_table(spark, tables_dir, "pages"))
+
+
+def cluster_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every embedding, with distances and centroids."""
+    return centroids.cluster_vectors(_table(spark, tables_dir, "embeddings"))

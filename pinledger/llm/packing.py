@@ -9,25 +9,35 @@ points most in the direction of the piece's demands (``rule="dot"``).
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from array import array
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from pinledger.llm.arrow_texts import map_texts
-from pinledger.session import new_run_dir
+from pinledger.llm.arrow_texts import bounded_slices
 
 CACHED_CHUNKS = 1_500_000  # per Python worker; a full cache starts anew
-BLOCK_PIECES = 12_000  # pieces packed together; larger blocks fill slightly better and take longer
+BLOCK_PIECES = 12_000  # documents packed together; larger blocks fill slightly better and take longer
+LEAST_BYTES = 4 << 20  # smaller partitions are joined, as each begins sequences of its own
+BLOCK_TOKENS = 8_000_000  # a block also ends here, so that a task holds a bounded number of token ids
 
-PIECES = "doc_id long, piece int, start long, length long, ids array<int>"
-PLACES = "row long, sequence_id long, offset long"
+#: ``ids`` are little-endian unsigned 32-bit integers, one after another.
+PACKED = ("doc_id long, piece int, start long, length long, ids binary, doc_tokens long, sequence_id long, "
+          "offset long")
+
+#: From the lengths of some documents to their pieces: document, start, length, sequence and offset there.
+Layout = Callable[[np.ndarray], tuple[np.ndarray, ...]]
 
 
 @dataclass(frozen=True)
@@ -41,11 +51,17 @@ class Capacity:
         return np.array([self.tokens, self.documents or self.tokens, self.attention or self.tokens ** 2], float)
 
 
+#: The vocabularies that ``ChunkEncoder`` may encode chunk by chunk split texts so: contractions, runs of
+#: letters, single digits and runs of other signs, none of them across white space.
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
+
 class ChunkEncoder:
     """Token ids of a text as packed 32-bit integers.
 
-    The vocabulary has no token across white space and ignores case, so each chunk
-    between spaces is encoded once, in lower case, and remembered.
+    Where the vocabulary has no token across white space and ignores case, each chunk
+    between spaces is encoded once, in lower case, and remembered. Other vocabularies
+    encode whole texts.
     """
     # Common signs after an ASCII letter or digit, up to a space, are a token run of their own.
     _TAIL = re.compile(rb"[!#$%&)*,.:;?](?<=[a-z0-9].)[!#$%&)*,.:;?]*(?=\s)")
@@ -54,6 +70,9 @@ class ChunkEncoder:
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_file(path)
         self._known: dict[bytes, bytes] = {}
+        parts = json.loads(self._tokenizer.to_str())
+        self._in_chunks = json.dumps(WORD_PATTERN) in json.dumps(parts["pre_tokenizer"]) \
+            and '"Lowercase"' in json.dumps(parts["normalizer"])
 
     def _chunks(self, text: str) -> list[bytes]:
         data = text.encode("utf-8", "replace")
@@ -62,6 +81,8 @@ class ChunkEncoder:
         return self._TAIL.sub(rb" \g<0>", data.lower() + b"\n").split()
 
     def encode(self, texts: list[str]) -> list[bytes]:
+        if not self._in_chunks:
+            return [array("I", e.ids).tobytes() for e in self._tokenizer.encode_batch(texts, add_special_tokens=False)]
         chunked = [self._chunks(t) for t in texts]
         distinct = set().union(*chunked)
         if len(self._known) + len(distinct) > CACHED_CHUNKS:
@@ -78,27 +99,54 @@ class ChunkEncoder:
 _encoders: dict[str, ChunkEncoder] = {}
 
 
-def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
-    """One row per piece of every document: its place, length and token ids.
+def pack_in_tasks(docs: DataFrame, tokenizer: str, end_id: int, layout: Layout) -> DataFrame:
+    """Tokenize ``docs`` (doc_id, text) and pack them where they are tokenized, in blocks of bounded size.
 
-    A document is its token ids followed by ``end_id``; only documents longer than
-    ``capacity`` are cut, the last piece being the rest. NULL and empty texts give
-    one piece of one token.
+    A document is its token ids followed by ``end_id``; NULL and empty texts have that one
+    alone. Token ids are never shuffled, and no task grows with the corpus.
     """
+    fields = to_arrow_schema(StructType.fromDDL(PACKED))
     end = np.array([end_id], "<u4").tobytes()
-
-    def work(keys: list[int], texts: list[str]) -> dict[str, object]:
+    narrow = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    size = narrow.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    narrow = narrow.coalesce(1 + size // LEAST_BYTES)
+
+    def packed(keys: list[int], encoded: list[bytes], first: int) -> pa.RecordBatch:
+        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
+        doc, start, length, sequence, offset = layout(lengths)
+        order = np.lexsort((start, doc))
+        doc, start, length = doc[order], start[order], length[order]
+        piece = np.arange(len(doc)) - np.searchsorted(doc, doc)
+        ends = np.concatenate(([0], np.cumsum(4 * length))).astype(np.int32)
+        ids = pa.Array.from_buffers(pa.binary(), len(doc), [None, pa.py_buffer(ends), pa.py_buffer(b"".join(encoded))])
+        return pa.RecordBatch.from_arrays(
+            [pa.array(keys, pa.int64()).take(pa.array(doc)), pa.array(piece, pa.int32()), pa.array(start), pa.array(length), ids,
+             pa.array(lengths[doc]), pa.array(first + sequence[order]), pa.array(offset[order])], schema=fields)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         if tokenizer not in _encoders:
             _encoders[tokenizer] = ChunkEncoder(tokenizer)
-        encoded = [ids + end for ids in _encoders[tokenizer].encode(texts)]
-        rows = [(key, piece, at, min(capacity, len(ids) // 4 - at)) for key, ids in zip(keys, encoded)
-                for piece, at in enumerate(range(0, len(ids) // 4, capacity))]
-        columns = dict(zip(["doc_id", "piece", "start", "length"], zip(*rows)))
-        ends = np.cumsum([0, *columns["length"]]).astype(np.int32)
-        return columns | {"ids": pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(encoded), np.int32))}
+        keys, encoded, size, first = [], [], 0, TaskContext.get().partitionId() << 40
+        for batch in batches:
+            for begin, stop in bounded_slices(pc.binary_length(batch.column(1)).to_numpy(zero_copy_only=False)):
+                part = batch.slice(begin, stop - begin)
+                keys += part.column(0).to_pylist()
+                encoded += [ids + end for ids in _encoders[tokenizer].encode(part.column(1).to_pylist())]
+                size += sum(map(len, encoded[-len(part):]))
+                if size >= 4 * BLOCK_TOKENS or len(keys) >= BLOCK_PIECES:
+                    yield from _slices(packed(keys, encoded, first))
+                    keys, encoded, size, first = [], [], 0, first + (1 << 32)
+        if keys:
+            yield from _slices(packed(keys, encoded, first))
+
+    return narrow.mapInArrow(run, PACKED)
 
-    return map_texts(docs, "doc_id", "text", PIECES, work)
+
+def _slices(batch: pa.RecordBatch, rows: int = 2_000) -> Iterator[pa.RecordBatch]:
+    """The rows in batches that stay small on the way to Spark."""
+    for begin in range(0, len(batch), rows):
+        yield batch.slice(begin, rows)
 
 
 def best_fit(lengths: np.ndarray, capacity: Capacity, rule: str = "norm",
@@ -133,39 +181,31 @@ def best_fit(lengths: np.ndarray, capacity: Capacity, rule: str = "norm",
     return sequence, offset
 
 
-def place_pieces(pieces: DataFrame, capacity: Capacity = Capacity(), rule: str = "norm") -> DataFrame:
-    """The sequence of every piece (row, doc_id, piece, length) and its offset there, by its unique ``row``.
+def best_fit_layout(capacity: Capacity, rule: str) -> Layout:
+    """Only documents longer than a sequence are cut; the last piece is the rest."""
+    longest = min(capacity.tokens, int((capacity.attention or capacity.tokens ** 2) ** 0.5))
 
-    Pieces are packed in random blocks of a fixed expected size, so that no task
-    grows with the corpus; a block wastes at most part of one sequence.
-    """
-    blocks = max(1, round(pieces.count() / BLOCK_PIECES))
-    columns = [f.split()[0] for f in PLACES.split(", ")]
+    def layout(lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+        pieces = -(-lengths // longest)
+        doc = np.repeat(np.arange(len(lengths)), pieces)
+        start = longest * (np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces))
+        length = np.minimum(longest, lengths[doc] - start)
+        return doc, start, length, *best_fit(length, capacity, rule)
 
-    def pack(key: tuple[int], rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["doc_id", "piece"], ignore_index=True)
-        sequence, rows["offset"] = best_fit(rows["length"].to_numpy(), capacity, rule)
-        rows["sequence_id"] = sequence + (key[0] << 32)
-        return rows[columns]
+    return layout
 
-    block = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(blocks))
-    return pieces.select("row", "doc_id", "piece", "length", block.alias("block")) \
-        .groupBy("block").applyInPandas(pack, PLACES)
+
+def word_tokenizer() -> str:
+    """The word vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
 def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: Capacity = Capacity(),
                    end_id: int = 1, rule: str = "norm") -> DataFrame:
     """Tokenize ``docs`` (doc_id, text) and pack them whole into as few sequences as the rule finds.
 
-    ``tokenizer`` is a tokenizer file that every executor can read; by default the
-    word vocabulary in the folder that TOKENIZER_DIR names. Each row is a piece with its
-    token ``ids``, its sequence_id and its offset there. The pieces stay in a folder of
-    this run in the shared storage: only their lengths are read for packing, and a lost
-    executor does not repeat the tokenizing.
+    ``tokenizer`` is a tokenizer file that every executor can read. Each row is a piece with
+    its token ids, its sequence_id and its offset there. An empty table gives no rows;
+    repeated rows are packed each on its own.
     """
-    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    longest = min(capacity.tokens, int((capacity.attention or capacity.tokens ** 2) ** 0.5))
-    folder = new_run_dir(docs.sparkSession, "pieces")
-    tokenized_pieces(docs, path, longest, end_id).withColumn("row", F.monotonically_increasing_id()).write.parquet(folder)
-    pieces = docs.sparkSession.read.parquet(folder)
-    return pieces.join(place_pieces(pieces, capacity, rule), "row").drop("row")
+    return pack_in_tasks(docs, tokenizer or word_tokenizer(), end_id, best_fit_layout(capacity, rule))
