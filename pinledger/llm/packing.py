@@ -56,44 +56,63 @@ class Capacity:
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 
+class _ChunkIds(dict):
+    """Token ids of chunks of text; a chunk that is asked for the first time is encoded.
+
+    Signs at the end of a word are a token run of their own, so both parts are looked up
+    alone. A word of Latin letters is one token run that normalizing leaves as it is, so
+    it goes straight to the vocabulary's merges.
+    """
+    _SIGNS = b"!#$%&)*,.:;?"
+
+    def __init__(self, tokenizer):
+        from tokenizers.pre_tokenizers import ByteLevel
+        spelled = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        small = {chr(c): chr(c).lower() for c in range(0x180) if chr(c).isalpha() and len(chr(c).lower()) == 1}
+        self._spelling = {ord(c): spelled(low)[0][0] for c, low in small.items()}
+        self._latin, self._tokenizer, self._merges = frozenset(small), tokenizer, tokenizer.model
+
+    def __missing__(self, chunk: bytes) -> bytes:
+        word = chunk.rstrip(self._SIGNS)
+        if word and word != chunk and word.isascii() and word[-1:].isalnum():
+            ids = self[word] + self[chunk[len(word):]]
+        elif self._latin.issuperset(text := chunk.decode()):
+            ids = array("I", [t.id for t in self._merges.tokenize(text.translate(self._spelling))]).tobytes()
+        else:
+            ids = array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        self[chunk] = ids
+        return ids
+
+
 class ChunkEncoder:
-    """Token ids of a text as packed 32-bit integers.
+    """Token ids of UTF-8 texts as packed 32-bit integers.
 
     Where the vocabulary has no token across white space and ignores case, each chunk
     between spaces is encoded once, in lower case, and remembered. Other vocabularies
     encode whole texts.
     """
-    # Common signs after an ASCII letter or digit, up to a space, are a token run of their own.
-    _TAIL = re.compile(rb"[!#$%&)*,.:;?](?<=[a-z0-9].)[!#$%&)*,.:;?]*(?=\s)")
-
     def __init__(self, path: str):
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_file(path)
-        self._known: dict[bytes, bytes] = {}
         parts = json.loads(self._tokenizer.to_str())
-        self._in_chunks = json.dumps(WORD_PATTERN) in json.dumps(parts["pre_tokenizer"]) \
+        in_chunks = json.dumps(WORD_PATTERN) in json.dumps(parts["pre_tokenizer"]) \
             and '"Lowercase"' in json.dumps(parts["normalizer"])
+        self._known = _ChunkIds(self._tokenizer) if in_chunks else None
 
-    def _chunks(self, text: str) -> list[bytes]:
-        data = text.encode("utf-8", "replace")
-        if b"<|" in data:  # the names of special tokens keep their case
-            return data.split()
-        return self._TAIL.sub(rb" \g<0>", data.lower() + b"\n").split()
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        if not self._in_chunks:
-            return [array("I", e.ids).tobytes() for e in self._tokenizer.encode_batch(texts, add_special_tokens=False)]
-        chunked = [self._chunks(t) for t in texts]
-        distinct = set().union(*chunked)
-        if len(self._known) + len(distinct) > CACHED_CHUNKS:
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        if self._known is None:
+            found = self._tokenizer.encode_batch([t.decode() for t in texts], add_special_tokens=False)
+            return [array("I", e.ids).tobytes() for e in found]
+        if len(self._known) > CACHED_CHUNKS:
             self._known.clear()
-        fresh = list(distinct.difference(self._known))
-        for begin in range(0, len(fresh), 4096):
-            part = fresh[begin:begin + 4096]
-            encoded = self._tokenizer.encode_batch_fast([c.decode() for c in part], add_special_tokens=False)
-            self._known.update((c, array("I", e.ids).tobytes()) for c, e in zip(part, encoded))
-        get = self._known.__getitem__
-        return [b"".join(map(get, chunks)) for chunks in chunked]
+        return [self._encoded(t) for t in texts]
+
+    def _encoded(self, text: bytes) -> bytes:
+        if b"<|" in text:  # the names of special tokens keep their case and may hold signs
+            return array("I", self._tokenizer.encode(text.decode(), add_special_tokens=False).ids).tobytes()
+        if b"\xcc" not in text:  # combining marks, which don't join all small letters that they join as capitals
+            text = text.lower()
+        return b"".join(map(self._known.__getitem__, text.split()))
 
 
 _encoders: dict[str, ChunkEncoder] = {}
@@ -132,7 +151,7 @@ def pack_in_tasks(docs: DataFrame, tokenizer: str, end_id: int, layout: Layout)
             for begin, stop in bounded_slices(pc.binary_length(batch.column(1)).to_numpy(zero_copy_only=False)):
                 part = batch.slice(begin, stop - begin)
                 keys += part.column(0).to_pylist()
-                encoded += [ids + end for ids in _encoders[tokenizer].encode(part.column(1).to_pylist())]
+                encoded += [ids + end for ids in _encoders[tokenizer].encode(part.column(1).cast(pa.binary()).to_pylist())]
                 size += sum(map(len, encoded[-len(part):]))
                 if size >= 4 * BLOCK_TOKENS or len(keys) >= BLOCK_PIECES:
                     yield from _slices(packed(keys, encoded, first))
