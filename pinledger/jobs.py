@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from pinledger import schemas as sc
 from pinledger.config import DEFAULT_FLOOR
 from pinledger.operators import audit, lookup, numbering, repair, reports, requests as req_ops, versions as ver
-from pinledger.operators.suggest import address_variant_suggestions as _suggest
+from pinledger.operators import suggest
 from pinledger.plans import assign as assign_plan
 from pinledger.plans import publish
+from pinledger.plans.archive import replay_archive
 from pinledger.plans.commit import OUTCOMES, Ledger, run_batch, stored_outcomes
-from pinledger.plans.dashboard import quality_dashboard as _dashboard
+from pinledger.plans.dashboard import dashboard_changes, quality_dashboard as _dashboard
+from pinledger.plans.release import release_registry
 from pinledger.schemas import PARCEL_COLUMNS, REQUEST_COLUMNS
 from pinledger.session import new_run_dir, shared_dir
 from pinledger.sources.tables import Registry, scan_parcels as _scan, table_path
@@ -139,6 +141,16 @@ def pin_gaps(spark, tables_dir, floor: int = DEFAULT_FLOOR):
     return audit.pin_gaps(_reg(spark, tables_dir).pin_log, floor)
 
 
+def pin_range_usage(spark, tables_dir):
+    reg = _reg(spark, tables_dir)
+    return audit.pin_range_usage(reg.pin_ranges, reg.pin_log).select("batch_id", "n_used", "n_kept", "n_rejected", "n_dry_run")
+
+
+def hand_made_pins(spark, tables_dir, floor: int = DEFAULT_FLOOR):
+    reg = _reg(spark, tables_dir)
+    return audit.hand_made_pins(_net(reg), reg.parcels, reg.pin_log, floor)
+
+
 def assignments_by_version_month(spark, tables_dir):
     return audit.assignments_by_version_month(_reg(spark, tables_dir).pin_log)
 
@@ -187,7 +199,12 @@ def unmatched_requests(spark, tables_dir):
 
 def address_variant_suggestions(spark, tables_dir):
     reg = _reg(spark, tables_dir)
-    return _suggest(req_ops.prepared_requests(reg.requests, reg.versions), reg.parcels)
+    return suggest.address_variant_suggestions(req_ops.prepared_requests(reg.requests, reg.versions), reg.parcels)
+
+
+def address_typo_suggestions(spark, tables_dir):
+    reg = _reg(spark, tables_dir)
+    return suggest.address_typo_suggestions(req_ops.prepared_requests(reg.requests, reg.versions), reg.parcels)
 
 
 # --- numbering and repairs -------------------------------------------------------
@@ -281,6 +298,12 @@ def quality_dashboard_view(spark, tables_dir):
     return _dashboard(spark, reg.parcels, reg.versions, _net(reg))
 
 
+def version_dashboard_changes(spark, tables_dir):
+    """Duplicate and missing PIN counts in which versions differ from their parents."""
+    reg = _reg(spark, tables_dir)
+    return dashboard_changes(spark, reg.parcels, reg.versions, _net(reg))
+
+
 # --- assignment ----------------------------------------------------------------------
 
 def request_outcomes(spark, tables_dir):
@@ -374,6 +397,12 @@ def weekly_reconcile_and_post(spark, tables_dir):
     return publish.weekly_reconcile_and_post(spark, reg.parcels, reg.versions, _net(reg), _run_dir(spark, "weekly"))
 
 
+def registry_release(spark, tables_dir):
+    """Carry all edits without conflict up to the root version and return its changed parcels."""
+    reg = _reg(spark, tables_dir)
+    return release_registry(spark, reg.parcels, reg.versions, _net(reg), _run_dir(spark, "release"))
+
+
 def _ledger(spark: SparkSession, ledger_dir: str | None) -> Ledger:
     return Ledger(spark, ledger_dir or _run_dir(spark, "ledger"))
 
@@ -390,6 +419,12 @@ def assign_pins(spark, tables_dir, batch_id: int = 0, ledger_dir: str | None = N
     return stored_outcomes(ledger, batch_id)
 
 
+def replay_request_archive(spark, tables_dir, ledger_dir: str | None = None, floor: int = DEFAULT_FLOOR):
+    """Serve the whole requests table in quarterly runs; naming the same ``ledger_dir`` goes on after a stop."""
+    reg = _reg(spark, tables_dir)
+    return replay_archive(spark, reg, reg.requests, _ledger(spark, ledger_dir), floor)
+
+
 def assign_pins_dry_run(spark, tables_dir, batch_id: int = 0, ledger_dir: str | None = None):
     """Decide the batch and store only its number range; return the outcomes it would have."""
     reg = _reg(spark, tables_dir)

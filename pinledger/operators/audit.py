@@ -43,6 +43,54 @@ def pin_gaps(pin_log: DataFrame, floor: int = DEFAULT_FLOOR) -> DataFrame:
                     (F.col("next") - F.col("a") - 1).alias("n_missing")))
 
 
+def pin_range_usage(pin_ranges: DataFrame, pin_log: DataFrame) -> DataFrame:
+    """Per batch, the numbers it took from the counter: kept, wasted by rejected requests or by dry runs.
+
+    The logged PINs in a range are those up to its last number less those before its
+    first. Both are counted by ranking range ends among the PINs, in buckets as in
+    ``pin_gaps``, so ranges never meet the PINs inside them, however wide they are or overlap.
+    """
+    size = F.greatest(F.coalesce(F.col("last_pin") - F.col("first_pin") + 1, F.lit(0)), F.lit(0))
+    ranges = pin_ranges.select("batch_id", "dry_run", size.alias("size"), (F.col("first_pin") - 1).alias("before"),
+                               F.col("last_pin").alias("last"))
+    counted = ranges.where(~F.col("dry_run") & (F.col("size") > 0))
+    ends = counted.select(F.explode(F.array("before", "last")).alias("number"), F.lit(0).alias("is_pin"))
+    numbers = (ends.union(pin_log.select("pin_assigned", F.lit(1))).groupBy("number")
+               .agg(F.max("is_pin").alias("is_pin"), F.min("is_pin").alias("only_pin"))
+               .withColumn("bucket", F.shiftright("number", 16)))
+    below = numbers.groupBy("bucket").agg(F.sum("is_pin").alias("n")).select(
+        "bucket", (F.sum("n").over(Window.orderBy("bucket")) - F.col("n")).alias("below"))
+    within = numbers.withColumn("within", F.sum("is_pin").over(Window.partitionBy("bucket").orderBy("number")))
+    ranks = within.where("only_pin = 0").join(below, "bucket").select("number", (F.col("below") + F.col("within")).alias("rank"))
+    kept = (counted.join(ranks.toDF("before", "rank_before"), "before").join(ranks.toDF("last", "rank_last"), "last")
+            .select("batch_id", F.lit(0).alias("size"), "dry_run", (F.col("rank_last") - F.col("rank_before")).alias("kept")))
+    total = (ranges.select("batch_id", "size", "dry_run", F.lit(0).alias("kept")).union(kept).groupBy("batch_id")
+             .agg(F.sum("size").alias("n_used"), F.sum("kept").alias("n_kept"),
+                  F.sum(F.when(F.col("dry_run"), F.col("size")).otherwise(0)).alias("n_dry_run")))
+    return total.select("batch_id", "n_used", "n_kept", (F.col("n_used") - F.col("n_kept") - F.col("n_dry_run")).alias("n_rejected"),
+                        "n_dry_run")
+
+
+def hand_made_pins(net: DataFrame, parcels: DataFrame, pin_log: DataFrame, floor: int = DEFAULT_FLOOR) -> DataFrame:
+    """PINs in editors' versions that neither the registry nor the request service gave to the parcel.
+
+    With the number of other active parcels that hold the PIN, whether the log has it, and
+    whether it lies ahead of the counter, which will then run into it.
+    """
+    typed = (net.where((F.col("change") == "upsert") & F.col("pin").isNotNull()).select("named_version", "objectid", "pin")
+             .join(parcels.select("objectid", "pin"), ["objectid", "pin"], "left_anti")
+             .join(pin_log.select(F.col("parcel_objectid").alias("objectid"), F.col("pin_assigned").alias("pin")),
+                   ["objectid", "pin"], "left_anti"))
+    # The parcel itself is no holder: its own row in the registry has another PIN.
+    holders = (parcels.where(is_active() & F.col("pin").isNotNull()).join(typed.select("pin").distinct(), "pin", "left_semi")
+               .groupBy("pin").agg(F.count(F.lit(1)).alias("n_holders")))
+    logged = pin_log.select(F.col("pin_assigned").alias("pin")).distinct().withColumn("logged", F.lit(True))
+    seed = F.greatest(parcels.agg(F.max("pin")).scalar(), F.lit(floor))
+    return (typed.join(holders, "pin", "left").join(logged, "pin", "left")
+            .select("named_version", "objectid", "pin", F.coalesce("n_holders", F.lit(0)).alias("n_holders"),
+                    F.coalesce("logged", F.lit(False)).alias("logged"), (F.col("pin") > seed).alias("ahead")))
+
+
 def assignments_by_version_month(pin_log: DataFrame) -> DataFrame:
     """Logged PINs and requests per requesting version and UTC month."""
     return (pin_log.groupBy(F.col("requester_named_version").alias("named_version"),

@@ -9,18 +9,46 @@ anti-joined with those ids plus the changed images.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pinledger.schemas import PARCEL_COLUMNS
 from pinledger.session import shared_dir
 
+FEW_VERSIONS = 1_000
+
 IMAGE_COLUMNS = [c for c in PARCEL_COLUMNS if c != "objectid"]
 
 
 def _ancestries(spark: SparkSession, versions: DataFrame) -> DataFrame:
     """Per version: ``names`` (itself, then its ancestors upwards) and whether they end at a root.
 
+    Registries have some dozens of versions, whose ancestries the driver lists at once; a
+    table above ``FEW_VERSIONS`` rows takes joins instead.
+    """
+    few = versions.select("named_version", "parent_version").limit(FEW_VERSIONS + 1).collect()
+    return _joined_ancestries(spark, versions) if len(few) > FEW_VERSIONS else _listed_ancestries(spark, few)
+
+
+def _listed_ancestries(spark: SparkSession, versions: list[Row]) -> DataFrame:
+    parents = dict(versions)
+    names: list[list[str]] = []
+    for name, _ in versions:
+        chain = [name]
+        while (parent := parents[chain[-1]]) in parents:
+            if len(chain) > len(parents):
+                raise ValueError("some versions are their own ancestors")
+            chain.append(parent)
+        names.append(chain)
+    schema = pa.schema({"named_version": pa.string(), "names": pa.list_(pa.string()), "rooted": pa.bool_()})
+    columns = [[name for name, _ in versions], names, [parents[chain[-1]] is None for chain in names]]
+    return spark.createDataFrame(pa.table(columns, schema=schema))
+
+
+def _joined_ancestries(spark: SparkSession, versions: DataFrame) -> DataFrame:
+    """The same by joins, for any number of versions.
+
     Each round joins a version's ancestry with that of the version where it stopped, which
     doubles its length: a chain of n versions takes log2(n) rounds.
     """

@@ -99,3 +99,35 @@ def quality_dashboard(spark: SparkSession, parcels: DataFrame, versions: DataFra
     eff = effective_changes(spark, versions, net)
     return dashboard_from_parts(version_lineage(spark, versions), base_pin_counts(parcels),
                                 base_missing_counts(parcels), contributions(parcels, eff))
+
+
+def dashboard_changes(spark: SparkSession, parcels: DataFrame, versions: DataFrame, net: DataFrame) -> DataFrame:
+    """Per version, the duplicate and missing PIN counts that differ from its parent's.
+
+    Both views are the base table plus their own contributions, so only groups whose
+    contributions differ can have other counts; neither view is built. Here NULL and ''
+    stay apart.
+    """
+    group = ["pin", "addr_std", "mapreg"]
+    no_pin = F.col("pin").isNull()
+    key = ["pin", F.when(no_pin, F.col("addr_std")).alias("addr_std"), F.when(no_pin, F.col("mapreg")).alias("mapreg")]
+    moved = (contributions(parcels, effective_changes(spark, versions, net)).select("named_version", *key, "sign")
+             .groupBy("named_version", *group).agg(F.sum("sign").alias("moved")))
+    pairs = versions.where(F.col("parent_version").isNotNull()).select("named_version", "parent_version")
+    none = F.lit(0).cast("long")
+    own = moved.join(pairs, "named_version").select("named_version", *group, F.col("moved").alias("own"), none.alias("parent"))
+    inherited = (moved.withColumnRenamed("named_version", "parent_version").join(pairs, "parent_version")
+                 .select("named_version", *group, none.alias("own"), F.col("moved").alias("parent")))
+    differing = (own.union(inherited).groupBy("named_version", *group)
+                 .agg(F.sum("own").alias("own"), F.sum("parent").alias("parent")).where("own != parent"))
+    base = parcels.where(is_active()).select(*key).groupBy(*group).agg(F.count(F.lit(1)).alias("base")).alias("b")
+    same = [F.col(f"d.{c}").eqNullSafe(F.col(f"b.{c}")) for c in group]
+    known = differing.alias("d").join(base, same, "left")
+
+    def shown(side: str) -> F.Column:
+        count = F.coalesce("base", F.lit(0)) + F.col(side)
+        return F.when(F.col("d.pin").isNotNull() & (count < 2), 0).otherwise(count)
+
+    report = F.when(F.col("d.pin").isNull(), "missing_pins").otherwise("duplicate_pins")
+    return known.select("named_version", report.alias("report"), *(f"d.{c}" for c in group), shown("parent").alias("parent_n"),
+                        shown("own").alias("n")).where("parent_n != n")

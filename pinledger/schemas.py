@@ -48,6 +48,15 @@ PIN_LOG = T.StructType([
     T.StructField("request_date", T.TimestampType()),
 ])
 
+PIN_RANGES = T.StructType([
+    T.StructField("range_id", T.LongType()),
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("first_pin", T.LongType()),
+    T.StructField("last_pin", T.LongType()),
+    T.StructField("dry_run", T.BooleanType()),
+    T.StructField("stored_at", T.TimestampType()),
+])
+
 VERSIONS = T.StructType([
     T.StructField("named_version", T.StringType()),
     T.StructField("parent_version", T.StringType()),
@@ -83,6 +92,7 @@ TABLES = {
     "parcels": PARCELS,
     "requests": REQUESTS,
     "pin_log": PIN_LOG,
+    "pin_ranges": PIN_RANGES,
     "versions": VERSIONS,
     "parcel_adds": PARCEL_ADDS,
     "parcel_deletes": PARCEL_DELETES,

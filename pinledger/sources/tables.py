@@ -47,6 +47,10 @@ class Registry:
     def pin_log(self) -> DataFrame:
         return self.table("pin_log")
 
+    @property
+    def pin_ranges(self) -> DataFrame:
+        return self.table("pin_ranges")
+
     @property
     def versions(self) -> DataFrame:
         return self.table("versions")

@@ -6,7 +6,8 @@ import datetime
 
 import duckdb
 
-TABLES = ["parcels", "requests", "pin_log", "versions", "parcel_adds", "parcel_deletes", "pin_overrides"]
+TABLES = ["parcels", "requests", "pin_log", "versions", "parcel_adds", "parcel_deletes", "pin_overrides",
+          "pin_ranges"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -48,11 +48,11 @@ def request(request_id, addr, mapreg, user="editor.a", ptype="park", minutes=Non
 
 
 def write_registry(spark: SparkSession, parcels=HAND_PARCELS, requests=(), versions=VERSIONS, adds=(), deletes=(),
-                   pin_log=(), overrides=()) -> str:
+                   pin_log=(), overrides=(), ranges=()) -> str:
     """Write the tables as Parquet under a fresh folder and return it."""
     folder = f"{shared_dir(spark)}/registry-{uuid.uuid4().hex[:10]}"
     tables = {"parcels": parcels, "requests": requests, "versions": versions, "parcel_adds": adds,
-              "parcel_deletes": deletes, "pin_log": pin_log, "pin_overrides": overrides}
+              "parcel_deletes": deletes, "pin_log": pin_log, "pin_overrides": overrides, "pin_ranges": ranges}
     for name, rows in tables.items():
         spark.createDataFrame(list(rows), schemas.TABLES[name]).write.parquet(f"{folder}/{name}.parquet")
     return folder
