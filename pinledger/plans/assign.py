@@ -90,23 +90,6 @@ class AssignmentPlan:
     def last_pin(self) -> int:
         return self.seed + self.n_numbers
 
-    def served_before(self, served_at, request_id) -> "AssignmentPlan":
-        """The same plan cut to the requests served before (served_at, request_id).
-
-        Numbers follow service order, so the earlier requests keep exactly the
-        numbers and verdicts they have in the whole plan.
-        """
-        ts, rid = F.lit(served_at).cast("timestamp"), F.lit(request_id).cast("bigint")
-        before = (F.col("served_at") < ts) | ((F.col("served_at") == ts) & (F.col("request_id") < rid))
-        numbered = self.numbered.where(before)
-        decisions = self.decisions.where(before)
-        kept_ids = decisions.select("request_id")
-        return AssignmentPlan(
-            seed=self.seed, n_numbers=numbered.count(), requests=self.requests.join(kept_ids, "request_id", "left_semi"),
-            firsts=self.firsts.join(kept_ids, "request_id", "left_semi"), matches=self.matches.where(before),
-            numbered=numbered, collisions=self.collisions.join(kept_ids, "request_id", "left_semi"),
-            logged=self.logged.join(kept_ids, "request_id", "left_semi"), decisions=decisions)
-
     def materialize(self) -> "AssignmentPlan":
         """Checkpoint the decisions once, so every stored output is a cheap projection of them."""
         self.decisions = self.decisions.checkpoint(eager=True)

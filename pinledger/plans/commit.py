@@ -28,11 +28,11 @@ from pinledger import schemas
 from pinledger.config import DEFAULT_FLOOR, PIN_CEILING
 from pinledger.operators.numbering import seed_from_parcels
 from pinledger.plans.assign import AssignmentPlan, RegistryState, audit_rows, changed_images, plan_batch
+from pinledger.plans.settle import settle_batch
 from pinledger.sources.storage import read_or_empty
 from pinledger.sources.tables import Registry
 
 ALLOCATIONS = T.StructType([
-    T.StructField("part", T.LongType()),  # number within a batch that is served in several parts
     T.StructField("seed", T.LongType()),
     T.StructField("first_pin", T.LongType()),
     T.StructField("last_pin", T.LongType()),
@@ -97,13 +97,13 @@ class Place(NamedTuple):
     state_id: int | None
 
 
-def find_place(ledger: Ledger, parcels: DataFrame, batch_id: int, part: int, floor: int, dry_run: bool) -> Place:
+def find_place(ledger: Ledger, parcels: DataFrame, batch_id: int, floor: int, dry_run: bool) -> Place:
     """The stored place of this batch, or a new one after every commit and above every stored number.
 
     The first commit continues after the registry's high-water mark. Dry runs are never replayed.
     """
     stored = ledger.allocations()
-    own = stored.where((F.col("batch_id") == batch_id) & (F.col("part") == part) & ~F.col("dry_run"))
+    own = stored.where((F.col("batch_id") == batch_id) & ~F.col("dry_run"))
     found = None if dry_run else own.select("commit_no", "seed", "state_id").first()
     if found is not None:
         return Place(*found)
@@ -125,7 +125,6 @@ class PreparedBatch:
     """A decided batch with the commit, numbering and edit state it will be stored under."""
 
     batch_id: int
-    part: int
     commit_no: int
     plan: AssignmentPlan
     state: RegistryState
@@ -137,17 +136,19 @@ class PreparedBatch:
 def prepare_batch(reg: Registry, ledger: Ledger, requests: DataFrame, batch_id: int,
                   floor: int = DEFAULT_FLOOR, ceiling: int = PIN_CEILING,
                   order_col: str = "requested_at", ancestors: DataFrame | None = None,
-                  part: int = 0, dry_run: bool = False) -> PreparedBatch:
+                  dry_run: bool = False, one_at_a_time: bool = False) -> PreparedBatch:
     """Decide one batch against the registry and the ledger's earlier commits; writes nothing.
 
     ``ancestors`` may pass the version ancestor pairs already computed for an
-    unchanged versions table (as a stream does for every micro-batch).
+    unchanged versions table (as a stream does for every micro-batch). With
+    ``one_at_a_time``, each request also sees what earlier ones of the batch did.
     """
-    place = find_place(ledger, reg.parcels, batch_id, part, floor, dry_run)
+    place = find_place(ledger, reg.parcels, batch_id, floor, dry_run)
     state = ledger.registry_state(reg, before=place.commit_no, ancestors=ancestors)
-    plan = plan_batch(state, requests, seed=place.seed, floor=floor, ceiling=ceiling, order_col=order_col)
+    decide = settle_batch if one_at_a_time else plan_batch
+    plan = decide(state, requests, seed=place.seed, floor=floor, ceiling=ceiling, order_col=order_col)
     replayed = place.state_id is not None
-    return PreparedBatch(batch_id, part, place.commit_no, plan, state,
+    return PreparedBatch(batch_id, place.commit_no, plan, state,
                          place.state_id if replayed else next_state_id(state), replayed, dry_run)
 
 
@@ -186,7 +187,7 @@ def store_batch(spark: SparkSession, ledger: Ledger, batch: PreparedBatch) -> No
     first = plan.seed + 1 if plan.n_numbers else None
     last = plan.last_pin if plan.n_numbers else plan.seed
     alloc = spark.createDataFrame(
-        [(batch.part, plan.seed, first, last, plan.n_numbers, batch.state_id, batch.dry_run)], ALLOCATIONS)
+        [(plan.seed, first, last, plan.n_numbers, batch.state_id, batch.dry_run)], ALLOCATIONS)
     ledger.write("allocations", alloc, *place)
     if batch.dry_run:
         return

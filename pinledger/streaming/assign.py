@@ -3,12 +3,10 @@
 Each micro-batch is served in arrival order, (received_at, request_id), against
 the registry as every earlier request left it: the ledger's stored changes and
 log rows of earlier micro-batches are part of the state each batch reads, and
-the counter continues from the ledger's stored ranges. A repeat of a rejected
-request is served again with fresh numbers, and a version sees the new PINs of
-its ancestors' earlier requests: when a micro-batch holds a request for which
-one-at-a-time service would differ from the batch decision, the requests before
-it are stored as one part of the batch and the rest are served as the next, so the
-stored result equals serving the requests one at a time.
+the counter continues from the ledger's stored ranges. Within a micro-batch too,
+the result equals serving the requests one at a time: a repeat of a rejected
+request gets fresh numbers, and a version sees the new PINs of its ancestors'
+earlier requests (see ``plans/settle.py``).
 Redelivered rows are dropped by streaming deduplication on request_id, whose
 state survives restarts in the checkpoint.
 """
@@ -16,70 +14,28 @@ state survives restarts in the checkpoint.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pinledger.config import DEFAULT_FLOOR
 from pinledger.operators.versions import ancestor_pairs
-from pinledger.plans.assign import AssignmentPlan
 from pinledger.plans.commit import Ledger, prepare_batch, store_batch, stored_outcomes
 from pinledger.sources.tables import Registry
 from pinledger.streaming.intake import request_stream
 
 
-def first_sequential_break(plan: AssignmentPlan, pairs: DataFrame):
-    """The earliest request whose batch verdict could differ from one-at-a-time service, or None.
-
-    Two cases: a repeat of a rejected request (served again, not deferred), and a
-    request whose version descends from the version of an earlier assigned
-    request that numbered the same parcel (one at a time, the inherited new PIN
-    would hide that parcel).
-    """
-    deferred = plan.decisions.where(F.col("outcome") == "deferred").select("served_at", "request_id")
-    taken = plan.numbered.select("request_id", "named_version", "objectid", "served_at")
-    assigned = plan.decisions.where(F.col("outcome") == "assigned").select("request_id")
-    early = taken.join(assigned, "request_id").select(
-        "objectid", F.col("named_version").alias("ancestor"), F.col("served_at").alias("e_at"),
-        F.col("request_id").alias("e_id"))
-    below = pairs.where(F.col("distance") > 0).select("named_version", "ancestor")
-    earlier = (F.col("e_at") < F.col("served_at")) | (
-        (F.col("e_at") == F.col("served_at")) & (F.col("e_id") < F.col("request_id")))
-    shadowed = (taken.join(below, "named_version").join(early, ["objectid", "ancestor"]).where(earlier)
-                .select("served_at", "request_id"))
-    return (deferred.unionByName(shadowed)
-            .agg(F.min(F.struct("served_at", "request_id")).alias("c")).first()["c"])
-
-
-def serve_micro_batch(spark: SparkSession, reg: Registry, ledger: Ledger, batch: DataFrame, epoch_id: int,
-                      floor: int = DEFAULT_FLOOR) -> None:
-    """Serve one micro-batch of distinct, not yet served requests, in arrival order."""
-    pending = batch.checkpoint(eager=True)
-    ancestors = ancestor_pairs(spark, reg.versions).checkpoint(eager=True)
-    part = 0
-    while not pending.isEmpty():
-        prepared = prepare_batch(reg, ledger, pending, epoch_id, floor=floor, order_col="received_at",
-                                 ancestors=ancestors, part=part)
-        cut = first_sequential_break(prepared.plan, ancestors)
-        if cut is None:
-            store_batch(spark, ledger, prepared)
-            return
-        prepared.plan = prepared.plan.served_before(cut["served_at"], cut["request_id"])
-        store_batch(spark, ledger, prepared)
-        ts, rid = F.lit(cut["served_at"]).cast("timestamp"), F.lit(cut["request_id"]).cast("bigint")
-        later = (F.col("received_at") > ts) | ((F.col("received_at") == ts) & (F.col("request_id") >= rid))
-        pending = pending.where(later).checkpoint(eager=True)
-        part += 1
-
-
 def start_assignment_stream(spark: SparkSession, reg: Registry, landing_dir: str, ledger_root: str,
                             checkpoint: str, max_files_per_trigger: int | None = None,
                             available_now: bool = True, processing_time: str | None = None,
                             floor: int = DEFAULT_FLOOR) -> StreamingQuery:
     ledger = Ledger(spark, ledger_root)
+    ancestors = ancestor_pairs(spark, reg.versions)
     stream = request_stream(spark, landing_dir, max_files_per_trigger).dropDuplicates(["request_id"])
 
     def serve(batch: DataFrame, epoch_id: int) -> None:
-        serve_micro_batch(spark, reg, ledger, batch, epoch_id, floor)
+        batch = batch.checkpoint()
+        if not batch.isEmpty():
+            store_batch(spark, ledger, prepare_batch(reg, ledger, batch, epoch_id, floor, order_col="received_at",
+                                                     ancestors=ancestors, one_at_a_time=True))
 
     writer = stream.writeStream.foreachBatch(serve).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
