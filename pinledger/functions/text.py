@@ -80,6 +80,18 @@ def fold_address(c) -> Column:
     return F.concat(head, F.coalesce(F.element_at(suffixes, last), last))
 
 
+def may_fold(c) -> Column:
+    """False for addresses that ``fold_address`` surely leaves as they are; needs no Python."""
+    suffixes = "|".join(STREET_SUFFIXES)
+    return _col(c).rlike(f"[^\\x20-\\x7E]|[a-z]|^ | \\z|  |(?:^| )(?:{suffixes})\\z")
+
+
+def standard_mapreg(c) -> Column:
+    """The map registry code in NFKC and upper case without white space, if that makes it well formed."""
+    code = F.regexp_replace(_nfkc_upper(_col(c)), WS_CLASS, "")
+    return F.when(is_well_formed_mapreg(code), code).otherwise(_col(c))
+
+
 def python_fold_address(value: str | None) -> str | None:
     """The same folding in plain Python, for checking the Spark expression."""
     if value is None:

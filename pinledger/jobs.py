@@ -21,7 +21,7 @@ from pinledger.plans import publish
 from pinledger.plans.archive import replay_archive
 from pinledger.plans.commit import OUTCOMES, Ledger, run_batch, stored_outcomes
 from pinledger.plans.dashboard import dashboard_changes, quality_dashboard as _dashboard
-from pinledger.plans.release import release_registry
+from pinledger.plans.release import release_pin_clashes as _clashes, release_registry
 from pinledger.schemas import PARCEL_COLUMNS, REQUEST_COLUMNS
 from pinledger.session import new_run_dir, shared_dir
 from pinledger.sources.tables import Registry, scan_parcels as _scan, table_path
@@ -314,6 +314,12 @@ def pin_collisions(spark, tables_dir):
     return assign_plan.pin_collisions(_plan(spark, tables_dir))
 
 
+def collision_holders(spark, tables_dir):
+    reg = _reg(spark, tables_dir)
+    state = _state(reg)
+    return assign_plan.collision_holders(assign_plan.plan_batch(state, reg.requests), state)
+
+
 def reject_colliding_requests(spark, tables_dir):
     return assign_plan.rejected_colliding(_plan(spark, tables_dir))
 
@@ -403,6 +409,16 @@ def registry_release(spark, tables_dir):
     return release_registry(spark, reg.parcels, reg.versions, _net(reg), _run_dir(spark, "release"))
 
 
+def release_pin_clashes(spark, tables_dir):
+    reg = _reg(spark, tables_dir)
+    return _clashes(spark, reg.parcels, reg.versions, _net(reg))
+
+
+def standardize_parcel_keys(spark, tables_dir):
+    """Write the parcels whose key gets another spelling, for ``repair.apply_standard_keys``, and return them."""
+    return publish.store_table(spark, repair.standardize_parcel_keys(_reg(spark, tables_dir).parcels), _run_dir(spark, "keys"))
+
+
 def _ledger(spark: SparkSession, ledger_dir: str | None) -> Ledger:
     return Ledger(spark, ledger_dir or _run_dir(spark, "ledger"))
 

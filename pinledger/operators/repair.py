@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pinledger.functions.predicates import key_equals
+from pinledger.functions.text import fold_address, is_well_formed_mapreg, may_fold, standard_mapreg
 from pinledger.operators.skew import DEFAULT_ROWS_PER_TASK, salted_join
 
 
@@ -58,3 +59,25 @@ def override_pins_by_address(parcels: DataFrame, overrides: DataFrame,
     out = joined.withColumn("_w", winner)
     return _with_pin(out, F.when(F.col("_w").isNotNull(), F.col("_w.pin")).otherwise(F.col("pin"))) \
         .select(*parcels.columns)
+
+
+def standardize_parcel_keys(parcels: DataFrame) -> DataFrame:
+    """Parcels whose address or map registry code gets another spelling, with both spellings.
+
+    Addresses are folded as for suggestions, and codes lose white space, lower case and
+    compatibility characters if that makes them well formed. Only rows that may change
+    leave the JVM.
+    """
+    odd = may_fold("addr_std") | ~is_well_formed_mapreg("mapreg")
+    new = parcels.where(odd).select("objectid", F.col("addr_std").alias("old_addr_std"), F.col("mapreg").alias("old_mapreg"),
+                                    fold_address("addr_std").alias("addr_std"), standard_mapreg("mapreg").alias("mapreg"))
+    same = F.col("addr_std").eqNullSafe(F.col("old_addr_std")) & F.col("mapreg").eqNullSafe(F.col("old_mapreg"))
+    return new.where(~same)
+
+
+def apply_standard_keys(parcels: DataFrame, changed: DataFrame) -> DataFrame:
+    """The parcels with the spellings that ``standardize_parcel_keys`` found."""
+    new = changed.select("objectid", F.struct("addr_std", "mapreg").alias("new"))
+    joined = parcels.join(new, "objectid", "left")
+    return joined.select(*(F.when(F.col("new").isNotNull(), F.col("new")[c]).otherwise(F.col(c)).alias(c)
+                           if c in ("addr_std", "mapreg") else F.col(c) for c in parcels.columns))

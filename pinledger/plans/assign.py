@@ -28,7 +28,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pinledger.config import DEFAULT_FLOOR, PIN_CEILING
+from pinledger.config import DEFAULT_FLOOR, PIN_CEILING, ROOT_VERSION
 from pinledger.functions.predicates import is_active
 from pinledger.functions.text import blank_null
 from pinledger.functions.time import utc_date
@@ -144,13 +144,13 @@ def first_requests(prepared: DataFrame, order_col: str = "requested_at") -> Data
                     F.col("first.served_at").alias("served_at")))
 
 
-def find_collisions(numbered: DataFrame, parcels: DataFrame, eff: DataFrame, lo: int, hi: int) -> DataFrame:
-    """New PINs that another active parcel of the requester's view already holds.
+def colliding_holders(numbered: DataFrame, parcels: DataFrame, eff: DataFrame, lo: int, hi: int) -> DataFrame:
+    """New PINs with each other active parcel (``holder``) of the requester's view that already has them.
 
     Only PINs in [lo, hi] can be new, so both holder scans carry that range, which
-    Parquet uses to skip row groups. ``n_holders`` counts the new holder too.
+    Parquet uses to skip row groups.
     """
-    new = numbered.select("request_id", "named_version", F.col("new_pin").alias("pin"))
+    new = numbered.select("request_id", "named_version", "objectid", F.col("new_pin").alias("pin"))
     base_holders = (parcels.where(is_active() & F.col("pin").between(lo, hi))
                     .select(F.col("objectid").alias("holder"), "pin"))
     from_base = (new.join(base_holders, "pin")
@@ -159,9 +159,13 @@ def find_collisions(numbered: DataFrame, parcels: DataFrame, eff: DataFrame, lo:
     image_holders = (eff.where((F.col("change") == "upsert") & is_active() & F.col("pin").between(lo, hi))
                      .select("named_version", F.col("objectid").alias("holder"), "pin"))
     from_images = new.join(image_holders, ["named_version", "pin"])
-    cols = ["request_id", "named_version", "pin", "holder"]
-    return (from_base.select(*cols).unionByName(from_images.select(*cols))
-            .groupBy("request_id", "named_version", "pin")
+    cols = ["request_id", "named_version", "pin", "objectid", "holder"]
+    return from_base.select(*cols).unionByName(from_images.select(*cols))
+
+
+def find_collisions(numbered: DataFrame, parcels: DataFrame, eff: DataFrame, lo: int, hi: int) -> DataFrame:
+    """New PINs that another active parcel already holds; ``n_holders`` counts the new holder too."""
+    return (colliding_holders(numbered, parcels, eff, lo, hi).groupBy("request_id", "named_version", "pin")
             .agg((F.count(F.lit(1)) + 1).alias("n_holders")))
 
 
@@ -250,6 +254,21 @@ def pin_collisions(plan: AssignmentPlan) -> DataFrame:
     return plan.collisions.select("named_version", "pin", "n_holders")
 
 
+def collision_holders(plan: AssignmentPlan, state: RegistryState) -> DataFrame:
+    """For each colliding new PIN, the parcels that have it and whose version put each of them there."""
+    held = colliding_holders(plan.numbered, state.parcels, state.effective(), plan.seed + 1, plan.last_pin).checkpoint()
+    edited = state.adds.select("named_version", "objectid").union(state.deletes.select("named_version", "objectid")) \
+        .select(F.col("named_version").alias("ancestor"), F.col("objectid").alias("holder")).distinct()
+    source = (held.select("named_version", "holder").distinct().join(state.ancestors(), "named_version")
+              .join(edited, ["ancestor", "holder"]).groupBy("named_version", "holder")
+              .agg(F.min_by("ancestor", "distance").alias("source_version")))
+    owners = state.versions.select(F.col("named_version").alias("source_version"), F.col("owner").alias("source_owner"))
+    return (held.join(source, ["named_version", "holder"], "left")
+            .withColumn("source_version", F.coalesce("source_version", F.lit(ROOT_VERSION))).join(owners, "source_version", "left")
+            .select("request_id", "named_version", "pin", "objectid", F.col("holder").alias("holder_objectid"),
+                    "source_version", "source_owner"))
+
+
 def rejected_colliding(plan: AssignmentPlan) -> DataFrame:
     """Numbered parcels of requests without any collision."""
     return (plan.numbered.join(plan.collisions.select("request_id"), "request_id", "left_anti")

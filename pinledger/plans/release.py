@@ -18,7 +18,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pinledger.config import ROOT_VERSION
+from pinledger.config import ACTIVE_STATUSES, ROOT_VERSION
+from pinledger.functions.predicates import is_active
 from pinledger.operators import versions as ver
 from pinledger.plans.publish import store_table
 from pinledger.schemas import PARCEL_COLUMNS
@@ -92,3 +93,27 @@ def release_registry(spark: SparkSession, parcels: DataFrame, versions: DataFram
     kind = F.when(F.col("before").isNull(), "added").when(F.col("after").isNull(), "removed").otherwise("changed")
     report = plan.released.select("objectid", kind.alias("change"), F.col("before.pin").alias("old_pin"), "after.*")
     return store_table(spark, report.select("objectid", "change", "old_pin", *PARCEL_COLUMNS[1:]), f"{target}/report")
+
+
+def release_pin_clashes(spark: SparkSession, parcels: DataFrame, versions: DataFrame, net: DataFrame) -> DataFrame:
+    """Duplicate PINs that a release would bring into the root, with all holders and the versions behind them.
+
+    Nothing is released. Only PINs that some parcel would newly hold can clash, so only
+    their holders are read.
+    """
+    def held(image: str) -> F.Column:
+        return F.when(F.col(f"{image}.status").isin(*ACTIVE_STATUSES), F.col(f"{image}.pin"))
+
+    released = plan_release(spark, parcels, versions, net).released.select(
+        "objectid", held("after").alias("pin"), (~held("after").eqNullSafe(held("before"))).alias("is_new")).checkpoint()
+    pins = released.where("is_new AND pin IS NOT NULL").select("pin").distinct()
+    kept = parcels.where(is_active()).select("objectid", "pin").join(pins, "pin", "left_semi") \
+        .join(released.select("objectid"), "objectid", "left_anti").select("objectid", "pin", F.lit(False).alias("is_new"))
+    holders = released.join(pins, "pin", "left_semi").select("objectid", "pin", "is_new").union(kept)
+    shared = holders.groupBy("pin").agg(F.count("*").alias("n")).where("n > 1").select("pin")
+    listed = versions.where(F.col("named_version") != ROOT_VERSION).select("named_version")
+    causes = (net.where((F.col("change") == "upsert") & is_active()).join(listed, "named_version", "left_semi")
+              .join(pins, "pin", "left_semi").groupBy("objectid", "pin")
+              .agg(F.array_sort(F.collect_set("named_version")).alias("named_versions")))  # at most one entry per version
+    return (holders.join(shared, "pin", "left_semi").join(causes, ["objectid", "pin"], "left")
+            .select("pin", "objectid", "is_new", F.coalesce("named_versions", F.array().cast("array<string>")).alias("named_versions")))

@@ -1,5 +1,7 @@
 """Releasing all versions' edits, against posting one version and one parcel after another."""
 
+from collections import defaultdict
+
 import pytest
 
 from pinledger import jobs
@@ -89,5 +91,28 @@ def test_release_equals_posting_one_after_another(spark, small_dir, odd_dir, sou
             for r in left.collect() if r.named_version in listed} == pending
 
 
+@pytest.mark.parametrize("source", ["small", "odd", "made"])
+def test_clashes_are_the_duplicates_that_a_release_brings(spark, small_dir, odd_dir, source):
+    tables = {"small": small_dir, "odd": odd_dir}.get(source) or write_registry(spark, **_edits(
+        ("editor_a", 1, 105), ("editor_b", 2, 105), ("QAQC", 1, 7), ("editor_a", 5, 8), ("editor_b", 6, 8), ("editor_a", 9, None),
+        ("editor_b", 8, 100), ("QAQC", 11, 8)))
+    reg = Registry(spark, tables)
+    before, changed, _ = _posted_in_order(reg)
+    hold = lambda row: row[1] if row and row[4] in (1, 3) else None
+    holders = defaultdict(set)
+    for objectid, row in (before | changed).items():
+        holders[hold(row)].add(objectid)
+    net = [r for r in net_version_deltas(reg.parcel_adds, reg.parcel_deletes).collect() if r.status in (1, 3)]
+    listed = {v.named_version for v in reg.versions.collect()} - {"DEFAULT"}
+    want = {}
+    for pin, some in holders.items():
+        new = {o for o in some if hold(before.get(o)) != pin}
+        if pin is not None and len(some) > 1 and new:
+            want |= {o: (pin, o in new, sorted({r.named_version for r in net if (r.objectid, r.pin) == (o, pin)} & listed)) for o in some}
+    got = jobs.release_pin_clashes(spark, tables).collect()
+    assert {r.objectid: (r.pin, r.is_new, r.named_versions) for r in got} == want and len(got) == len(want)
+    assert want or source != "made"
+
+
 def test_release_job_returns_what_it_stored(spark, small_dir):
     assert jobs.registry_release(spark, small_dir).columns == ["objectid", "change", "old_pin", *PARCEL_COLUMNS[1:]]

@@ -1,9 +1,14 @@
-"""Suggestions for mistyped addresses, against comparing every request with every parcel."""
+"""Address spellings: suggestions for mistyped ones against comparing all pairs, and standard spellings."""
+
+import re
+import unicodedata
 
 import pytest
 
 from pinledger import jobs
+from pinledger.config import WHITESPACE
 from pinledger.functions.text import python_fold_address as fold
+from pinledger.operators.repair import apply_standard_keys
 from pinledger.sources.tables import Registry
 from tests.registry_builder import parcel, request, write_registry
 
@@ -49,3 +54,22 @@ def test_suggestions_equal_comparing_all_pairs(spark, small_dir, odd_dir, source
             want |= {(r.request_id, a, m, n) for f, a, m, n in folded if (m or "") == key[1] and one_error(key[0], f)}
     got = [tuple(r) for r in jobs.address_typo_suggestions(spark, tables).collect()]
     assert len(got) == len(set(got)) and set(got) == want and (want or source != "made")
+
+
+@pytest.mark.parametrize("source", ["small", "odd", "made"])
+def test_standard_keys_change_every_spelling_that_differs(spark, small_dir, odd_dir, source):
+    tables = {"small": small_dir, "odd": odd_dir}.get(source)
+    if tables is None:
+        keys = [("1 ELM STREET", "000a123456"), ("1 ELM ST", "000A123456"), (" ", " 000A 123456"), ("", ""), (None, None), ("STREET", "000A12345"),
+                ("A  B", "０００A123456"), ("a\tb\n", "x"), ("É COURT", "000É123456"), ("STREETS", None), ("1 MAIN ROAD ", "000A123456\n")]
+        tables = write_registry(spark, parcels=[parcel(i, None, a, m, 2) for i, (a, m) in enumerate(keys)])
+    want = {}
+    for r in (parcels := Registry(spark, tables).parcels).collect():
+        code = "".join(c for c in unicodedata.normalize("NFKC", r.mapreg or "").upper() if c not in WHITESPACE)
+        new = (fold(r.addr_std), code if re.fullmatch("[0-9]{3}[A-Z][0-9]{6}", code) else r.mapreg)
+        if new != (r.addr_std, r.mapreg):
+            want[r.objectid] = (r.addr_std, r.mapreg, *new)
+    changed = jobs.standardize_parcel_keys(spark, tables)
+    assert {r[0]: tuple(r)[1:] for r in changed.collect()} == want and want
+    after = {r.objectid: (r.addr_std, r.mapreg) for r in apply_standard_keys(parcels, changed).collect()}
+    assert after == {r.objectid: want.get(r.objectid, (0, 0, r.addr_std, r.mapreg))[2:] for r in parcels.collect()}
