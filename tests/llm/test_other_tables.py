@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import time
 from collections import Counter
 from itertools import groupby
 
@@ -224,6 +225,28 @@ def test_hidden_parts_and_comments_stay_out(wrapper):
     assert main_text.main_text(page) == LONG
 
 
+@pytest.mark.parametrize("wrapper", ["article", "article class='has-sidebar'", "div class='with-comments'><article", "form id=f><main"])
+@pytest.mark.parametrize("around", [
+    "<aside>{}</aside>", "<footer>{}</footer>", "<nav>{}</nav>", "<div id='cookie-banner'>{}</div>", "<div class='sidebar'>{}</div>",
+    "<div class='ad-slot'>{}</div>", "<div id='user-comments'>{}</div>", "<section class='comment-thread'>{}</section>",
+    "<div class=top_banner>{}</div>", "<div>{}</div>"])
+def test_long_texts_around_an_article_stay_out(wrapper, around):
+    card = around.format(f"<article><h3>Card</h3><p>{LONG}</p></article>" if "<div>" not in around else f"<p>{LONG}</p>")
+    notice = around.format(f"<p>{LONG}</p><p>{LONG} {LONG}</p>" if "<div>" not in around else "Short.")
+    article = f"<{wrapper}><h1>Head</h1><p>{LONG} {LONG}</p><p>Yes.</p><p>{LONG}</p>"
+    want = f"Head {LONG} {LONG} Yes. {LONG}"
+    end = "</main></form>" if "main" in wrapper else "</article></div>" if "div" in wrapper else "</article>"
+    for page in (f"{card}{article}{end}{notice}", f"{notice}{article}{end}{card}"):
+        assert main_text.main_text(f"<body>{page}</body>") == want
+
+
+def test_a_table_of_many_rows_is_read_in_seconds():
+    rows = "".join(f"<tr><td>{k}</td><td>{LONG if k % 3 else 'no'}</td></tr>" for k in range(40_000))
+    begin = time.process_time()
+    assert LONG in main_text.main_text(f"<body><div><table>{rows}</table></div></body>")
+    assert time.process_time() - begin < 20
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     noise = np.random.default_rng(2)
     for _ in range(60):
