@@ -6,7 +6,8 @@ join below counts the big side per key (a partial aggregation), keeps the keys
 above ``rows_per_task`` (at most rows / rows_per_task of them, so the list is
 small by construction and safe to broadcast), spreads each hot key over several
 salt values on the big side, and repeats the matching small-side rows once per
-salt value. Cold keys keep salt 0 and join as usual.
+salt value. Cold keys keep salt 0 and join as usual. A big side that is not above
+``rows_per_task`` as a whole joins as usual too, without counting keys.
 """
 
 from __future__ import annotations
@@ -30,7 +31,10 @@ def salted_join(big: DataFrame, small: DataFrame, keys: list[str], spread_col: s
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
-    hot = ((big if counted is None else counted).groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    counted = big if counted is None else counted
+    if counted.count() <= rows_per_task:  # then no key can be hot
+        return big.join(small, keys, how)
+    hot = (counted.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
            .where(F.col("_rows") > rows_per_task)
            .select(*keys, F.ceil(F.col("_rows") / F.lit(rows_per_task)).cast("int").alias("_salts")))
     hot = F.broadcast(hot)

@@ -179,7 +179,10 @@ def plan_batch(state: RegistryState, requests: DataFrame, seed: int | None = Non
     """
     if seed is None:
         seed = seed_from_parcels(state.parcels, floor)
-    prepared = prepared_requests(requests, state.versions)
+    # Deduplicated once; wide columns that no later step reads are left behind.
+    columns = ["request_id", "requested_at", "username", "addr_std", "mapreg", "named_version", "known_version",
+               "parcel_type_norm", "key_addr", "key_mapreg"]
+    prepared = prepared_requests(requests, state.versions).select(*dict.fromkeys([*columns, order_col])).checkpoint()
     eff = state.effective(among=prepared.where(F.col("known_version")))
     firsts = first_requests(prepared, order_col)
     matches = match_first_requests(firsts, state.parcels, eff, rows_per_task)
