@@ -7,7 +7,7 @@ above ``rows_per_task`` (at most rows / rows_per_task of them, so the list is
 small by construction and safe to broadcast), spreads each hot key over several
 salt values on the big side, and repeats the matching small-side rows once per
 salt value. Cold keys keep salt 0 and join as usual. A big side that is not above
-``rows_per_task`` as a whole joins as usual too, without counting keys.
+``rows_per_task`` as a whole has no hot key, so its keys are not counted.
 """
 
 from __future__ import annotations
@@ -32,14 +32,16 @@ def salted_join(big: DataFrame, small: DataFrame, keys: list[str], spread_col: s
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
     counted = big if counted is None else counted
-    if counted.count() <= rows_per_task:  # then no key can be hot
-        return big.join(small, keys, how)
+    spread = F.xxhash64(F.col(spread_col))
+    no_key = F.array_contains(F.array(*[F.col(k).isNull() for k in keys]), True)
+    if counted.count() <= rows_per_task:
+        own = F.xxhash64(*keys)  # not a constant, which Spark would take out of the join keys
+        return big.withColumn("_salt", F.when(no_key, spread).otherwise(own)) \
+            .join(small.withColumn("_salt", own), [*keys, "_salt"], how).drop("_salt")
     hot = (counted.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
            .where(F.col("_rows") > rows_per_task)
            .select(*keys, F.ceil(F.col("_rows") / F.lit(rows_per_task)).cast("int").alias("_salts")))
     hot = F.broadcast(hot)
-    spread = F.xxhash64(F.col(spread_col))
-    no_key = F.array_contains(F.array(*[F.col(k).isNull() for k in keys]), True)
     big_s = (big.join(hot, keys, "left")
              .withColumn("_salt", F.when(no_key, spread)
                          .otherwise(F.coalesce(F.pmod(spread, F.col("_salts").cast("long")), F.lit(0).cast("long"))))

@@ -23,7 +23,7 @@ def serve(spark, requests, floor=0, seed_batches=(), pin_log=(), dry_run=False):
     for commit_no, (batch_id, seed) in enumerate(seed_batches, 1):
         # A stored range ending at ``seed`` makes the next batch continue above it.
         stored = spark.createDataFrame(
-            [(0, seed - 1, seed, seed, 1, 1, True)], ALLOCATIONS)
+            [(seed - 1, seed, seed, 1, 1, True)], ALLOCATIONS)
         ledger.write("allocations", stored, commit_no, batch_id)
     batch = run_batch(spark, reg, ledger, reg.requests, 10, floor=floor, dry_run=dry_run)
     return reg, ledger, batch
@@ -169,7 +169,7 @@ def test_batch_stopped_after_its_number_range_replays_to_the_same_result(spark):
     # The stop: only the number range and the outcomes were written.
     plan = batch.plan
     stopped.write("allocations", spark.createDataFrame(
-        [(0, plan.seed, plan.seed + 1, plan.last_pin, plan.n_numbers, batch.state_id, False)], ALLOCATIONS), 1, 5)
+        [(plan.seed, plan.seed + 1, plan.last_pin, plan.n_numbers, batch.state_id, False)], ALLOCATIONS), 1, 5)
     stopped.write("outcomes", plan.outcomes(), 1, 5)
     replay = run_batch(spark, reg, stopped, reg.requests, 5, floor=0)
     assert replay.replayed
