@@ -272,4 +272,4 @@ def test_stages_keep_the_columns_and_clean_documents(spark, data_root, source):
     assert docs.where("text IS NULL OR text = '' OR n_chars != length(text)").count() == 0
     packed = corpus_pipeline.run(spark, str(data_root / source))
     assert packed.select("doc_id").distinct().count() == docs.count()
-    assert packed.where("size(ids) = length AND length > 0").count() == packed.count()
+    assert packed.where("octet_length(ids) / 4 = length AND length > 0").count() == packed.count()
