@@ -157,15 +157,45 @@ def test_dropout_changes_pieces_but_not_the_text(spark, data_root):
     assert sum(a.ids != b.ids for a, b in zip(rows, again)) > 0.9 * len(rows)
 
 
-def test_short_and_long_agendas_merge_alike(monkeypatch):
-    pieces = dropout_pieces.Pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), 0.3, 5)
-    words = [" internationalisation", " aaaaaaaaaaaaaaaa", " thewhere,the", "x"]
-    short = [pieces.segment(w, v) for w in words for v in range(4)]
-    monkeypatch.setattr(dropout_pieces, "LONG", 0)
-    assert [pieces.segment(w, v) for w in words for v in range(4)] == short
-
-
-def test_each_occurrence_of_a_word_has_its_own_skips():
+def _merged(model, word, skips):
+    """The word's pieces after taking the best merge again and again, unless ``skips`` says to leave it out."""
+    scores = {model.id_to_piece(i).replace("▁", " "): model.get_score(i) for i in range(model.get_piece_size())
+              if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))}
+    parts, left_out = list(word), set()
+    while True:
+        places = np.cumsum([0, *map(len, parts)]).tolist()
+        able = [(-scores[a + b], k) for k, (a, b) in enumerate(zip(parts, parts[1:]))
+                if a + b in scores and (places[k], a, b) not in left_out]
+        if not able:
+            return parts
+        k = min(able)[1]
+        if next(skips):
+            left_out.add((places[k], parts[k], parts[k + 1]))
+        else:
+            parts[k:k + 2] = [parts[k] + parts[k + 1]]
+
+
+def test_agendas_merge_like_one_merge_at_a_time(monkeypatch):
+    from sentencepiece import SentencePieceProcessor
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model, pieces = SentencePieceProcessor(model_file=path), dropout_pieces.Pieces(path, 0.3, 5)
+    words = ["internationalisation", "aaaaaaaaaaaaaaaa", "thewhere,the", "x", "", "  two", "ÀÉ漢字\U0001f600b", "of" * 30]
+    text = " ".join(words * 5)
+    places = []
+    monkeypatch.setattr(pieces, "_merge_all", lambda parts, starts, lengths, at: places.extend(at.tolist()))
+    pieces.encode(text)
+    monkeypatch.undo()
+    units = re.findall(" *[^ ]+| +", " " + text)
+    assert len(units) == len(places)
+    want = [p for unit, place in zip(units, places) for p in _merged(model, unit, pieces._skips(place))]
+    known = {model.id_to_piece(i).replace("▁", " ") for i in range(model.get_piece_size())}
+    want = [x for p in want for x in ([p.encode()] if p in known else [bytes([b]) for b in p.encode()])]
+    assert [pieces._texts[i] for i in pieces.encode(text)] == want
+    monkeypatch.setattr(dropout_pieces, "WIDTHS", (1,))
+    assert [pieces._texts[i] for i in pieces.encode(text)] == want
+
+
+def test_each_occurrence_of_a_word_has_its_own_skips(monkeypatch):
     """A frequent word is segmented in as many ways, and as often in each, as with skips drawn anew each time."""
     pieces = dropout_pieces.Pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), 0.1, 0)
     word, ways = "international", Counter()
@@ -175,7 +205,10 @@ def test_each_occurrence_of_a_word_has_its_own_skips():
         starts = [k for k, t in enumerate(texts) if t.startswith(" ")] + [len(texts)]
         ways.update(tuple(texts[a:b]) for a, b in zip(starts, starts[1:]))
     noise = np.random.default_rng(0)
-    drawn = Counter(tuple(pieces._merge_short(f" {word}", iter(lambda: noise.random() < 0.1, None)))
+    merges = iter(lambda: noise.random() < 0.1, None)
+    characters = pieces._of_character[[ord(c) for c in f" {word}"]].tolist()
+    monkeypatch.setattr(pieces, "_skips", lambda place: merges)
+    drawn = Counter(tuple(pieces._texts[pieces._ids[p]].decode() for p in pieces.merge_long(list(characters), 0) if p >= 0)
                     for _ in range(20_000))
     assert ways.total() == 20_000 and len(ways) > 50
     for way, times in drawn.most_common(8):
