@@ -22,6 +22,7 @@ from pinledger.plans.archive import replay_archive
 from pinledger.plans.commit import OUTCOMES, Ledger, run_batch, stored_outcomes
 from pinledger.plans.dashboard import dashboard_changes, quality_dashboard as _dashboard
 from pinledger.plans.release import release_pin_clashes as _clashes, release_registry
+from pinledger.plans.sessions import edit_session_effects as _session_effects
 from pinledger.schemas import PARCEL_COLUMNS, REQUEST_COLUMNS
 from pinledger.session import new_run_dir, shared_dir
 from pinledger.sources.tables import Registry, scan_parcels as _scan, table_path
@@ -304,6 +305,12 @@ def version_dashboard_changes(spark, tables_dir):
     return dashboard_changes(spark, reg.parcels, reg.versions, _net(reg))
 
 
+def edit_session_effects(spark, tables_dir):
+    """How each edit session changed its version's missing and duplicate PINs."""
+    reg = _reg(spark, tables_dir)
+    return _session_effects(spark, reg.parcels, reg.versions, reg.parcel_adds, reg.parcel_deletes)
+
+
 # --- assignment ----------------------------------------------------------------------
 
 def request_outcomes(spark, tables_dir):
