@@ -1,7 +1,7 @@
 """Score document quality with a small convolutional network over bytes, in numpy.
 
-Bytes are looked up in a learned table; learned filters slide over them, and each
-filter's greatest response is kept per block. Overlapping chunks of two neighbouring
+Bytes are looked up in a learned table; learned filters slide over them, across the
+borders of blocks too, and each filter's greatest response is kept per block. Overlapping chunks of two neighbouring
 blocks cover the whole text; the mean and the maximum over a text's chunks give its
 probability. Training uses a bounded sample of labelled documents.
 """
@@ -17,16 +17,23 @@ from pinledger.llm.arrow_texts import map_texts
 BLOCK = 512  # bytes; a chunk is two blocks and overlaps the next by one
 WIDTH, STRIDE = 12, 4  # bytes under a filter, and between its positions
 DEPTH, FILTERS = 4, 16  # values per byte, and number of filters
-POSITIONS = (BLOCK - WIDTH) // STRIDE + 1
+POSITIONS = BLOCK // STRIDE
+AHEAD = WIDTH - STRIDE  # bytes of the next block that a block's last filter position covers
 AT_ONCE = 512  # blocks convolved together
 
 
 def byte_blocks(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """All texts as zero-padded blocks, at least one each, and the first block of each text."""
+    """All texts as zero-padded blocks, at least one each, and the first block of each text.
+
+    After its own bytes, each block has the first ``AHEAD`` bytes of the text's next block.
+    """
     parts = [t.encode("utf-8", "surrogatepass") for t in texts]
     counts = np.array([max(1, -(-len(p) // BLOCK)) for p in parts])
     data = b"".join(p.ljust(n * BLOCK, b"\0") for p, n in zip(parts, counts.tolist()))
-    return np.frombuffer(data, np.uint8).reshape(-1, BLOCK), np.cumsum(counts) - counts
+    own, firsts = np.frombuffer(data, np.uint8).reshape(-1, BLOCK), np.cumsum(counts) - counts
+    ahead = np.roll(own[:, :AHEAD], -1, axis=0)
+    ahead[firsts - 1] = 0  # a text's last block stands before the next text's first
+    return np.hstack([own, ahead]), firsts
 
 
 class ByteNetwork:
