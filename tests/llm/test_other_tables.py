@@ -116,6 +116,24 @@ def test_scores_exist_for_odd_documents(spark, data_root):
     assert len(rows) == odd.count() and {r.score for r in rows} == {0.5}
 
 
+def test_scores_equal_those_of_plain_loops():
+    """Filters slide over the whole text; chunks are pairs of neighbouring blocks."""
+    network, noise = byte_classifier.ByteNetwork(3), np.random.default_rng(0)
+    network.weights["out"] = noise.normal(size=2 * byte_classifier.FILTERS).astype(np.float32)
+    w, block, width = network.weights, byte_classifier.BLOCK, byte_classifier.WIDTH
+    texts = ["", "short", "x" * 512, "".join(map(chr, noise.integers(32, 300, 1_500))), "y" * 513]
+    for text, score in zip(texts, network.score(texts)):
+        data = text.encode()
+        blocks = max(1, -(-len(data) // block))
+        data = data.ljust(blocks * block + width, b"\0")
+        best = [np.max([w["table"][list(data[at:at + width])].ravel() @ w["filters"]
+                        for at in range(k * block, (k + 1) * block, byte_classifier.STRIDE)], axis=0) for k in range(blocks)]
+        active = np.tanh(np.array(best) + w["shift"])
+        chunks = np.maximum(active[:-1], active[1:]) if blocks > 1 else active
+        value = np.concatenate([chunks.mean(axis=0), chunks.max(axis=0)]) @ w["out"] + w["base"][0]
+        assert score == pytest.approx(1 / (1 + np.exp(-value)), abs=1e-4)
+
+
 def test_slopes_are_those_of_the_loss():
     texts = ["good text " * 90, "BAD!! " * 300, "", "x" * 513]
     labels, network = np.array([1, 0, 1, 0], np.float32), byte_classifier.ByteNetwork(3)
