@@ -25,7 +25,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pinledger.config import DEFAULT_FLOOR, PIN_CEILING, ROOT_VERSION
@@ -42,6 +42,11 @@ OUTCOMES = ("assigned", "no_match", "deferred", "collision", "audit_conflict", "
 NUMBERED_OUTCOMES = ("assigned", "collision", "audit_conflict")
 
 
+def can_take_pin() -> Column:
+    """Active and without a PIN."""
+    return is_active() & F.col("pin").isNull()
+
+
 @dataclass
 class RegistryState:
     """The tables one batch reads: base parcels, versions, their change rows and the log."""
@@ -64,11 +69,13 @@ class RegistryState:
         """Effective changes of the versions in ``among`` (all when None), checkpointed once.
 
         A batch reads them several times; limiting them to the versions that sent
-        requests keeps them small when most versions are idle.
+        requests keeps them small when most versions are idle. Only parcels that can
+        take a PIN keep their whole image; the others are read for PIN and status alone.
         """
         if self._eff is None:
             spark = self.parcels.sparkSession
-            eff = effective_changes(spark, self.versions, net_version_deltas(self.adds, self.deletes),
+            adds = self.adds.withColumns({c: F.when(can_take_pin(), F.col(c)) for c in IMAGE_COLUMNS if c not in ("pin", "status")})
+            eff = effective_changes(spark, self.versions, net_version_deltas(adds, self.deletes),
                                     among=among, pairs=self.ancestors())
             self._eff = eff.checkpoint(eager=True)
         return self._eff
@@ -113,13 +120,13 @@ def match_first_requests(firsts: DataFrame, parcels: DataFrame, eff: DataFrame,
     and key. Both joins split hot keys (see ``salted_join``).
     """
     req = firsts.select("request_id", "named_version", "key_addr", "key_mapreg", "requested_at", "served_at")
-    base = (parcels.where(is_active() & F.col("pin").isNull())
+    base = (parcels.where(can_take_pin())
             .select("objectid", "addr_std", "mapreg",
                     blank_null("addr_std").alias("key_addr"), blank_null("mapreg").alias("key_mapreg")))
     from_base = (salted_join(base, req, ["key_addr", "key_mapreg"], "objectid", rows_per_task=rows_per_task)
                  .join(eff.select("named_version", "objectid"), ["named_version", "objectid"], "left_anti")
                  .withColumn("from_image", F.lit(False)))
-    images = (eff.where((F.col("change") == "upsert") & is_active() & F.col("pin").isNull())
+    images = (eff.where((F.col("change") == "upsert") & can_take_pin())
               .select("named_version", "objectid", "addr_std", "mapreg",
                       blank_null("addr_std").alias("key_addr"), blank_null("mapreg").alias("key_mapreg")))
     from_images = (salted_join(images, req, ["named_version", "key_addr", "key_mapreg"], "objectid",
@@ -242,11 +249,14 @@ def audit_rows(plan: AssignmentPlan) -> DataFrame:
 
 
 def changed_images(plan: AssignmentPlan, state: RegistryState) -> DataFrame:
-    """Each kept parcel's image in its version's view, with the new PIN put on it."""
+    """Each kept parcel's image in its version's view, with the new PIN put on it.
+
+    Only rows that could take a PIN are joined, so the rest of the registry isn't shuffled.
+    """
     kept = plan.kept().select("named_version", "objectid", "new_pin", "from_image", "requested_at", "request_id")
     from_base = (kept.where(~F.col("from_image"))
-                 .join(state.parcels.select(*PARCEL_COLUMNS), "objectid"))
-    eff = state.effective().select("named_version", "objectid", *IMAGE_COLUMNS)
+                 .join(state.parcels.where(can_take_pin()).select(*PARCEL_COLUMNS), "objectid"))
+    eff = state.effective().where(can_take_pin()).select("named_version", "objectid", *IMAGE_COLUMNS)
     from_images = kept.where(F.col("from_image")).join(eff, ["named_version", "objectid"])
     cols = ["named_version", "request_id", "requested_at", "new_pin", *PARCEL_COLUMNS]
     both = from_base.select(*cols).unionByName(from_images.select(*cols))

@@ -6,6 +6,7 @@ from collections import defaultdict
 import pytest
 
 from pinledger import jobs
+from pinledger.plans.assign import RegistryState, changed_images, plan_batch
 from pinledger.plans.commit import Ledger
 from pinledger.session import new_run_dir
 from pinledger.sources.tables import Registry
@@ -94,3 +95,17 @@ def test_runs_equal_a_plain_loop_and_survive_a_stop(spark, archive, monkeypatch)
     assert all(b.seed == a.seed + a.n_numbers for a, b in zip(allocations, allocations[1:]))
     monkeypatch.setattr("pinledger.plans.archive.store_batch", None)  # finished runs are not repeated
     assert _outcomes(jobs.replay_request_archive(spark, archive, ledger, floor=0).collect()) == want
+
+
+def test_a_run_carries_whole_images_only_of_parcels_that_can_take_a_pin(spark):
+    def described(*values):
+        return (*parcel(*values)[:8], f"text of {values[0]}", *parcel(*values)[9:])
+
+    parcels = [described(1, None, "A", "M", 1), described(2, 50, "B", "M", 1)]
+    adds = [("editor_a", *described(3, None, "A", "M", 1), 1, T0), ("editor_a", *described(4, 60, "C", "M", 1), 2, T0)]
+    reg = Registry(spark, write_registry(spark, parcels=parcels, requests=[request(1, "A", "M")], adds=adds))
+    state = RegistryState(reg.parcels, reg.versions, reg.parcel_adds, reg.parcel_deletes, reg.pin_log)
+    plan = plan_batch(state, reg.requests, seed=100)
+    assert {(r.objectid, r.pin, r.legal_desc) for r in state.effective().collect()} == {(3, None, "text of 3"), (4, 60, None)}
+    assert {(r.objectid, r.pin, r.legal_desc) for r in changed_images(plan, state).collect()} \
+        == {(1, 101, "text of 1"), (3, 102, "text of 3")}
