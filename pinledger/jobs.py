@@ -384,9 +384,11 @@ def reissue_duplicate_pins(spark, tables_dir, seed: int | None = None, floor: in
 
 
 def quality_dashboard(spark, tables_dir):
-    """Write both dashboard reports for every version and return them as stored."""
-    return publish.store_table(spark, quality_dashboard_view(spark, tables_dir), _run_dir(spark, "dashboard"),
-                       partition_by=["report"])
+    """Write both dashboard reports for every version and return them as stored.
+
+    They share one folder: a folder per report would make each task sort its rows by report first.
+    """
+    return publish.store_table(spark, quality_dashboard_view(spark, tables_dir), _run_dir(spark, "dashboard"))
 
 
 def version_reconcile(spark, tables_dir, parent: str | None = None, child: str | None = None,

@@ -52,21 +52,23 @@ def dashboard_from_parts(lineage: DataFrame, pin_counts: DataFrame, missing_coun
     """Assemble every version's duplicate and missing reports from base counts and contributions.
 
     The base reports are the root version's; ``lineage`` (named_version, root)
-    hands them down to every version whose root it is: each base row is repeated
-    once per version by a generator, with no join.
+    hands them down to every version whose root it is. Each base row first learns which
+    versions touch it and is repeated for the others last, so that no join sorts the repeated rows.
     """
     names = lineage.where(F.col("root") == ROOT_VERSION).agg(F.collect_set("named_version"))
 
     def inherit(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("named_version", F.explode(names.scalar()))
+        """Each row for every version that is not in its ``touched_in``."""
+        others = F.array_except(names.scalar(), F.coalesce("touched_in", F.array().cast("array<string>")))
+        return rows.withColumn("named_version", F.explode(others)).drop("touched_in")
 
     pin_delta = (contrib.where(F.col("kind") == "pin").groupBy("named_version", "pin")
                  .agg(F.sum("sign").alias("delta")))
     touched_pins = (pin_delta.join(pin_counts, "pin", "left")
                     .select("named_version", "pin", (F.coalesce("base_n", F.lit(0)) + F.col("delta")).alias("n")))
     base_dups = pin_counts.where(F.col("base_n") > 1).select("pin", F.col("base_n").alias("n"))
-    dup_rows = (inherit(base_dups).join(pin_delta.select("named_version", "pin"),
-                                               ["named_version", "pin"], "left_anti")
+    pin_touched = pin_delta.groupBy("pin").agg(F.collect_set("named_version").alias("touched_in"))
+    dup_rows = (inherit(base_dups.join(pin_touched, "pin", "left")).select("named_version", "pin", "n")
                 .unionByName(touched_pins)
                 .where(F.col("n") > 1))
 
@@ -78,12 +80,11 @@ def dashboard_from_parts(lineage: DataFrame, pin_counts: DataFrame, missing_coun
                     .select("named_version", "addr_std", "mapreg",
                             (F.coalesce("base_n", F.lit(0)) + F.col("delta")).alias("n")))
     base_miss = missing_counts.select("addr_std", "mapreg", F.col("base_n").alias("n"))
-    md = miss_delta.select(F.col("named_version").alias("t_v"), F.col("addr_std").alias("t_addr"),
-                           F.col("mapreg").alias("t_mapreg"))
-    inherited_miss = inherit(base_miss)
-    inherited_miss = inherited_miss.join(
-        md, (F.col("named_version") == F.col("t_v")) & F.col("addr_std").eqNullSafe(F.col("t_addr"))
-        & F.col("mapreg").eqNullSafe(F.col("t_mapreg")), "left_anti")
+    miss_touched = (miss_delta.groupBy(F.col("addr_std").alias("t_addr"), F.col("mapreg").alias("t_mapreg"))
+                    .agg(F.collect_set("named_version").alias("touched_in")))
+    inherited_miss = inherit(base_miss.join(
+        miss_touched, F.col("addr_std").eqNullSafe(F.col("t_addr")) & F.col("mapreg").eqNullSafe(F.col("t_mapreg")), "left")
+        .drop("t_addr", "t_mapreg"))
     miss_rows = inherited_miss.unionByName(touched_miss).where(F.col("n") > 0)
 
     dups = dup_rows.select("named_version", F.lit("duplicate_pins").alias("report"), "pin",

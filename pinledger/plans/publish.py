@@ -67,11 +67,8 @@ def reissue_and_store(spark: SparkSession, parcels: DataFrame, seed: int, target
     return reissued
 
 
-def store_table(spark: SparkSession, df: DataFrame, target: str, partition_by: list[str] | None = None) -> DataFrame:
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
+def store_table(spark: SparkSession, df: DataFrame, target: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target).select(*df.columns)
 
 

@@ -108,7 +108,7 @@ def update_reports(spark: SparkSession, store: QualityStore, parcels: DataFrame,
     reports = dashboard_from_parts(lineage, pins, missing, contributions(parcels, eff))
     # Each epoch has its own folder, replaced as a whole (and so marked complete) on a replay.
     (reports.write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("report").parquet(store.path("reports", epoch_id)))
+     .parquet(store.path("reports", epoch_id)))
 
 
 def start_quality_stream(spark: SparkSession, parcels: DataFrame, versions: DataFrame, adds_dir: str,

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pinledger.operators import versions as ver
+from pinledger.plans.dashboard import quality_dashboard
 from pinledger.plans.publish import PostRefused, apply_posts, post_version, weekly_reconcile_and_post
 from pinledger.schemas import PARCEL_COLUMNS
 from pinledger.session import new_run_dir
@@ -116,3 +117,19 @@ def test_lineage_paths(spark, small_dir):
             for r in ver.version_lineage(spark, reg.versions).collect()}
     assert rows["DEFAULT"] == (0, "DEFAULT", "DEFAULT")
     assert rows["QAQC"] == (1, "DEFAULT/QAQC", "DEFAULT")
+
+
+def test_dashboard_repeats_inherited_counts_after_every_join(spark):
+    """A join above the repetition would sort a row per version and group."""
+    reg = Registry(spark, write_registry(spark))
+    net = ver.net_version_deltas(reg.parcel_adds, reg.parcel_deletes)
+    plan = quality_dashboard(spark, reg.parcels, reg.versions, net)._jdf.queryExecution().optimizedPlan().toString().split("\n")
+    repeated = [i for i, line in enumerate(plan) if "Generate explode(" in line]
+    assert repeated
+    for i in repeated:
+        depth = plan[i].index("Generate")
+        for line in reversed(plan[:i]):
+            start = len(line) - len(line.lstrip(" :+-"))
+            if start < depth:
+                depth = start
+                assert not line.lstrip(" :+-").startswith(("Join", "Sort"))
